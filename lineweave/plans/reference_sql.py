@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, used to check them on small tables."""
+
+ORACLE_SQL: dict[str, str] = {}
