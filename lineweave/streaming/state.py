@@ -1,0 +1,56 @@
+"""Micro-batch state kept as committed Parquet folders, one commit per batch.
+
+``foreachBatch`` may run a batch again after a failure; a batch whose commit
+file exists is skipped, and a batch that died before committing left only
+folders no reader lists.  Readers see exactly the committed batches.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lineweave.sources.tables import _create_json, _jvm_path, _read_json
+
+
+class BatchLog:
+    """Append-only components (named Parquet folder sets) committed batch by batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+
+    def _commits(self) -> list[dict]:
+        fs, p = _jvm_path(self.spark, f"{self.root}/_batches")
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                out.append(_read_json(self.spark, f"{self.root}/_batches/{name}"))
+        return sorted(out, key=lambda c: c["batch"])
+
+    def committed(self, batch: int) -> bool:
+        fs, p = _jvm_path(self.spark, f"{self.root}/_batches/{batch:010d}.json")
+        return fs.exists(p)
+
+    def read(self, component: str) -> DataFrame:
+        parts = [f"{self.root}/{c['parts'][component]}" for c in self._commits() if component in c["parts"]]
+        if not parts:
+            return self.spark.createDataFrame([], self.schemas[component])
+        return self.spark.read.schema(self.schemas[component]).parquet(*parts)
+
+    def write_part(self, batch: int, component: str, df: DataFrame, token: str) -> str:
+        folder = f"{component}-{batch:010d}-{token}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return folder
+
+    def commit(self, batch: int, parts: dict[str, str], extra: dict | None = None) -> None:
+        entry = {"batch": batch, "parts": parts, **(extra or {})}
+        _create_json(self.spark, f"{self.root}/_batches/{batch:010d}.json", entry)
+
+    def new_token(self) -> str:
+        return uuid.uuid4().hex[:12]
