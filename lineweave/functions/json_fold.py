@@ -2,9 +2,9 @@
 
 Only a small share of export lines are not exactly one JSON object (blank lines,
 truncated text, two objects on one line, an array of objects, junk after an
-object).  Those lines are routed here, inside Arrow batches, by
-:func:`lineweave.functions.json_lines.parse_lines`; every regular line stays in
-the JVM.
+object).  Only their text is handed here, in Arrow batches, by
+:func:`lineweave.functions.json_lines.parse_lines`; every regular line is parsed
+in the JVM and crosses as a null.
 
 The scan walks the line the way a streaming JSON tokenizer would: every object
 met at the top level, or inside top-level arrays, that closes before the first
@@ -185,24 +185,29 @@ def fold_line(text: str | None, dec: json.JSONDecoder | None = None) -> tuple[in
     return len(objects), kind, _encode_object(scalars), _encode_object(anything)
 
 
-def fold_batches(batches):
-    """mapInArrow body: append n_objects, kind, folded and folded_any to each batch.
-
-    Every input column is passed through unchanged; ``line`` is the text column.
-    """
-    import pyarrow as pa
+def fold_series(texts):
+    """Fold a pandas Series of texts (nulls skipped) into a frame of the four results."""
+    import pandas as pd
 
     dec = make_decoder()
-    for batch in batches:
-        texts = batch.column(batch.schema.get_field_index("line")).to_pylist()
-        folded = [fold_line(t, dec) for t in texts]
-        extra = [
-            pa.array([f[0] for f in folded], pa.int32()),
-            pa.array([f[1] for f in folded], pa.string()),
-            pa.array([f[2] for f in folded], pa.string()),
-            pa.array([f[3] for f in folded], pa.string()),
-        ]
-        yield pa.RecordBatch.from_arrays(
-            list(batch.columns) + extra,
-            names=list(batch.schema.names) + ["n_objects", "kind", "folded", "folded_any"],
-        )
+    n_objects, kinds, folded, folded_any = [], [], [], []
+    for t in texts:
+        if t is None or (isinstance(t, float) and t != t):
+            n_objects.append(None)
+            kinds.append(None)
+            folded.append(None)
+            folded_any.append(None)
+            continue
+        n, k, f, a = fold_line(t, dec)
+        n_objects.append(n)
+        kinds.append(k)
+        folded.append(f)
+        folded_any.append(a)
+    return pd.DataFrame(
+        {
+            "n_objects": pd.array(n_objects, dtype="Int32"),
+            "kind": kinds,
+            "folded": folded,
+            "folded_any": folded_any,
+        }
+    )

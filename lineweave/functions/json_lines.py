@@ -7,9 +7,9 @@ split by line shape:
   JVM with ``try_parse_json`` into a ``variant``; nothing leaves whole-stage code
   generation.
 * Any other line (blank, truncated, several objects, an array of objects, junk
-  after an object, single quotes, ``NaN``) goes through
-  :func:`lineweave.functions.json_fold.fold_batches` in ``mapInArrow``.  That
-  fallback only ever sees the irregular share of the data.
+  after an object, single quotes, ``NaN``) is folded by
+  :func:`lineweave.functions.json_fold.fold_series` in an Arrow-batched pandas
+  UDF.  Only the text of those lines is sent; regular lines cross as nulls.
 
 Both branches end in the same columns, so every later step reads one shape:
 
@@ -33,13 +33,13 @@ column type.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lineweave.functions import json_fold
-from lineweave.functions.json_fold import fold_batches
 
 # The fallback parser travels with the task by value, so executors need only
 # the Python standard library and pyarrow, not this package.
@@ -73,41 +73,37 @@ def _regular_flag(line: Column, value: Column) -> Column:
     return F.coalesce(starts_with_brace & value.isNotNull() & one_element, F.lit(False))
 
 
+def _fold_udf():
+    @F.pandas_udf(_FOLD_SCHEMA)
+    def fold_irregular(texts: pd.Series) -> pd.DataFrame:
+        # Regular lines arrive as nulls and are skipped; only irregular text is folded.
+        return json_fold.fold_series(texts)
+
+    return fold_irregular
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
     """Add ``obj``, ``obj_any``, ``n_objects`` and ``kind`` to a table of text lines.
 
-    ``lines`` needs a unique, non-null ``id_col`` and a string ``line_col``; all of
-    its columns are kept.  Exactly one output row per input row.
+    ``lines`` needs a string ``line_col``; all of its columns are kept and each
+    input row gives exactly one output row.  One pass: every line is parsed in
+    the JVM; only the text of irregular lines is handed to the Arrow-batched
+    fallback (regular rows cross as nulls, a few bytes each).
     """
-    src = lines
-    if line_col != "line":
-        src = src.withColumnRenamed(line_col, "line")
-    if id_col != "line_id":
-        src = src.withColumnRenamed(id_col, "line_id")
-    value = F.expr("try_parse_json(line)")
-    flagged = src.withColumn("_v", value).withColumn("_regular", _regular_flag(F.col("line"), F.col("_v")))
-
-    regular = flagged.where(F.col("_regular")).select(
-        *[c for c in src.columns],
-        F.col("_v").alias("obj"),
-        F.lit(None).cast("variant").alias("obj_any"),
-        F.lit(1).alias("n_objects"),
-        F.lit(None).cast("string").alias("kind"),
+    src = lines if line_col == "line" else lines.withColumnRenamed(line_col, "line")
+    flagged = src.withColumn("_v", F.expr("try_parse_json(line)")).withColumn(
+        "_regular", _regular_flag(F.col("line"), F.col("_v"))
     )
-    rest = flagged.where(~F.col("_regular")).drop("_v", "_regular")
-    fold_schema = T.StructType(list(rest.schema.fields) + list(T._parse_datatype_string(_FOLD_SCHEMA).fields))
-    irregular = rest.mapInArrow(fold_batches, fold_schema).select(
-        *[c for c in src.columns],
-        F.expr("parse_json(folded)").alias("obj"),
-        F.expr("parse_json(folded_any)").alias("obj_any"),
-        "n_objects",
-        "kind",
+    folded = flagged.withColumn("_fold", _fold_udf()(F.when(~F.col("_regular"), F.col("line"))))
+    out = folded.select(
+        *[F.col(f"`{c}`") for c in src.columns],
+        F.when(F.col("_regular"), F.col("_v")).otherwise(F.expr("parse_json(_fold.folded)")).alias("obj"),
+        F.when(~F.col("_regular"), F.expr("parse_json(_fold.folded_any)")).alias("obj_any"),
+        F.when(F.col("_regular"), F.lit(1)).otherwise(F.col("_fold.n_objects")).alias("n_objects"),
+        F.when(~F.col("_regular"), F.col("_fold.kind")).alias("kind"),
     )
-    out = regular.unionByName(irregular)
     if line_col != "line":
         out = out.withColumnRenamed("line", line_col)
-    if id_col != "line_id":
-        out = out.withColumnRenamed("line_id", id_col)
     return out
 
 
@@ -129,7 +125,7 @@ def _as(value: Column, type_name: str) -> Column:
     return F.try_variant_get(value, "$", type_name)
 
 
-def typed(value: Column, data_type: str, key: bool = False) -> Column:
+def typed(value: Column, data_type: str, key: bool = False, type_name: Column | None = None, text: Column | None = None) -> Column:
     """Hold one variant scalar to a declared type; anything not convertible is null.
 
     * ``string``: text verbatim; a number or boolean gives its JSON text.
@@ -140,13 +136,14 @@ def typed(value: Column, data_type: str, key: bool = False) -> Column:
     * ``timestamp``: 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SSZ' text (UTC),
       or integer epoch seconds.
 
-    Null, object and array values are null for every type.
+    Null, object and array values are null for every type.  ``type_name`` and
+    ``text`` may pass in the value's type name and text when already computed.
     """
-    t = variant_type(value)
+    t = variant_type(value) if type_name is None else type_name
     is_int = t.isin(*_INT_TYPES)
     is_frac = t.startswith("DECIMAL") | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT"))
     is_str = t == F.lit("STRING")
-    text = _as(value, "string")
+    text = _as(value, "string") if text is None else text
     dt = data_type.lower()
     if dt in ("bigint", "long"):
         if key:
@@ -159,7 +156,7 @@ def typed(value: Column, data_type: str, key: bool = False) -> Column:
             .when(is_frac, whole)
         )
     if dt in ("int", "integer"):
-        return typed(value, "bigint", key).try_cast("int")
+        return typed(value, "bigint", key, type_name, text).try_cast("int")
     if dt == "double":
         return (
             F.when(is_int | is_frac, _as(value, "double"))
@@ -183,6 +180,35 @@ def field(name: str, data_type: str, key: bool = False, obj: str = "obj") -> Col
     return typed(raw_field(name, obj), data_type, key)
 
 
+def typed_fields(
+    parsed: DataFrame,
+    fields: list[tuple[str, str, str, bool]],
+    keep: tuple[str, ...] = ("line_id",),
+    obj: str = "obj",
+) -> DataFrame:
+    """Typed columns for (field, type, output name, is_key) specs, plus ``keep`` columns.
+
+    The work is staged in three projections (field lookup, type name and text,
+    conversion) so each field is looked up in the variant and typed once per
+    row, not once per branch of the conversion.
+    """
+    n = len(fields)
+    stage1 = parsed.select(*keep, *[raw_field(f, obj).alias(f"_v{i}") for i, (f, _, _, _) in enumerate(fields)])
+    stage2 = stage1.select(
+        *keep,
+        *[F.col(f"_v{i}") for i in range(n)],
+        *[variant_type(F.col(f"_v{i}")).alias(f"_t{i}") for i in range(n)],
+        *[_as(F.col(f"_v{i}"), "string").alias(f"_s{i}") for i in range(n)],
+    )
+    return stage2.select(
+        *keep,
+        *[
+            typed(F.col(f"_v{i}"), t, key, F.col(f"_t{i}"), F.col(f"_s{i}")).alias(out)
+            for i, (_, t, out, key) in enumerate(fields)
+        ],
+    )
+
+
 def is_blank(line: Column) -> Column:
     """Empty or white-space-only text."""
     return line.rlike(_BLANK)

@@ -71,11 +71,8 @@ def json_scalar_typing(spark: SparkSession, base: str) -> DataFrame:
 def json_fold_objects(spark: SparkSession, base: str) -> DataFrame:
     """Person lines completing two or more objects, folded into one typed row each."""
     parsed = R.parsed_export(spark, base, "pessoa")
-    return parsed.where(F.col("n_objects") >= 2).select(
-        "line_id",
-        "n_objects",
-        *R.typed_columns([("id", "bigint"), ("nome", "string"), ("score", "bigint")], "pessoa"),
-    )
+    multi = parsed.where(F.col("n_objects") >= 2)
+    return R.typed_export(multi, "pessoa", fields=["id", "nome", "score"], keep=("line_id", "n_objects"))
 
 
 def json_malformed_lines(spark: SparkSession, base: str) -> DataFrame:

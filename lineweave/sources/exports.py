@@ -25,8 +25,18 @@ def landing_table_path(base: str, export: str) -> str:
 
 
 def read_landing_table(spark: SparkSession, base: str, export: str) -> DataFrame:
-    """All landed lines of one export: line_id, file_name, landed_at, line."""
-    return spark.read.parquet(landing_table_path(base, export)).select(*LINE_COLUMNS)
+    """All landed lines of one export: line_id, file_name, landed_at, line.
+
+    Parsing is CPU-bound, so when the table's files give fewer scan splits than
+    the cluster has cores (a few large row groups), the lines are spread
+    round-robin over the cores first.  A large table already has many splits
+    and is read as it lies.
+    """
+    df = spark.read.parquet(landing_table_path(base, export)).select(*LINE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def scan_named_lines(lines: DataFrame, export: str) -> DataFrame:

@@ -93,7 +93,8 @@ def typed_export(
     if fields is not None:
         wanted = set(fields)
         declared = [(n, t) for n, t in declared if n in wanted]
-    return parsed.select(*keep, *typed_columns(declared, ns))
+    specs = [(n, t, prefixed(ns, n), n == KEY_FIELD) for n, t in declared]
+    return J.typed_fields(parsed, specs, keep=keep)
 
 
 def load_export(
