@@ -79,7 +79,9 @@ def _fold_udf():
         # Regular lines arrive as nulls and are skipped; only irregular text is folded.
         return json_fold.fold_series(texts)
 
-    return fold_irregular
+    # Declared non-deterministic only so the optimizer never copies the Python
+    # call into pushed-down filters, which would run it twice per line.
+    return fold_irregular.asNondeterministic()
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
