@@ -57,6 +57,14 @@ def parse_json_lines(spark: SparkSession, base: str) -> DataFrame:
     return _pessoa(spark, base).select(*PESSOA_COLUMNS)
 
 
+# The same result stated in SQL over the landing tables (used to check the job).
+SCAN_NAMED_LINES_SQL = """
+SELECT line_id, file_name, line
+FROM inquiry_export
+WHERE starts_with(file_name, 'inquiry/')
+"""
+
+
 def scan_named_lines_job(spark: SparkSession, base: str) -> DataFrame:
     """Lines of the files landed under the 'inquiry' export name, verbatim."""
     lines = read_landing_table(spark, base, "inquiry")
@@ -422,6 +430,23 @@ def duplicate_key_report(spark: SparkSession, base: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
+# Repeated line texts per export, stated in SQL over the six landing tables.
+EXACT_DUPLICATE_LINES_SQL = """
+WITH all_lines AS (
+    SELECT line_id, file_name, line FROM pessoa_export
+    UNION ALL SELECT line_id, file_name, line FROM score1_export
+    UNION ALL SELECT line_id, file_name, line FROM inquiry_export
+    UNION ALL SELECT line_id, file_name, line FROM city_export
+    UNION ALL SELECT line_id, file_name, line FROM segment_export
+    UNION ALL SELECT line_id, file_name, line FROM bureau_export
+)
+SELECT split_part(file_name, '/', 1) AS export, min(line_id) AS first_line_id, count(*) AS n_lines
+FROM all_lines
+GROUP BY split_part(file_name, '/', 1), line
+HAVING count(*) >= 2
+"""
+
+
 def exact_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
     frames = [quality.exact_duplicate_lines(read_landing_table(spark, base, e)) for e in R.ALL_EXPORTS]
     out = frames[0]
