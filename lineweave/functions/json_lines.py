@@ -25,6 +25,9 @@ Both branches end in the same columns, so every later step reads one shape:
     null for a regular line, else 'blank', 'no_object', 'multiple', 'extra_text'
     or 'ok' (one object that Spark's strict parser refused, e.g. a repeated
     field name).
+``obj_text``
+    the JSON text behind ``obj`` (the line itself, or the folded object with
+    numbers exactly as written), for readers that need number text verbatim.
 
 Typed columns are then read out of ``obj`` by :func:`field`, one expression per
 declared field, which is how the data's per-line type drift is held to one
@@ -45,7 +48,7 @@ from lineweave.functions import json_fold
 # the Python standard library and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(json_fold)
 
-PARSED_COLUMNS = ("obj", "obj_any", "n_objects", "kind")
+PARSED_COLUMNS = ("obj", "obj_any", "n_objects", "kind", "obj_text")
 
 _FOLD_SCHEMA = "n_objects int, kind string, folded string, folded_any string"
 
@@ -103,6 +106,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id
         F.when(~F.col("_regular"), F.expr("parse_json(_fold.folded_any)")).alias("obj_any"),
         F.when(F.col("_regular"), F.lit(1)).otherwise(F.col("_fold.n_objects")).alias("n_objects"),
         F.when(~F.col("_regular"), F.col("_fold.kind")).alias("kind"),
+        F.when(F.col("_regular"), F.col("line")).otherwise(F.col("_fold.folded")).alias("obj_text"),
     )
     if line_col != "line":
         out = out.withColumnRenamed("line", line_col)
@@ -211,6 +215,24 @@ def typed_fields(
     )
 
 
+def fields_as_text(parsed: DataFrame, fields: list[str], prefix: str = "", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Top-level fields as text: strings unquoted, numbers exactly as written.
+
+    Reads ``obj_text`` with ``from_json`` and string-typed fields, which keeps
+    number text as the line wrote it (``7.0`` stays ``7.0``).  Null, object and
+    array values are null.
+    """
+    schema = ", ".join(f"`{f}` string" for f in fields)
+    j = F.from_json(F.col("obj_text"), schema)
+    raw = parsed.select(*keep, j.alias("_j"), F.col("obj"))
+    cols = []
+    for f in fields:
+        t = variant_type(raw_field(f))
+        scalar = ~(t.startswith("OBJECT") | t.startswith("ARRAY") | (t == F.lit("VOID")))
+        cols.append(F.when(scalar, F.col("_j").getField(f)).alias(f"{prefix}{f}"))
+    return raw.select(*keep, *cols)
+
+
 def is_blank(line: Column) -> Column:
     """Empty or white-space-only text."""
     return line.rlike(_BLANK)
@@ -220,8 +242,8 @@ def text_to_type(text: Column, data_type: str) -> Column:
     """Convert text to a declared type for tables held as text (see conform_types).
 
     bigint from optional sign and digits within 64 bits; double from a number;
-    timestamp (UTC) from 'YYYY-MM-DDTHH:MM:SSZ', 'YYYY-MM-DD HH:MM:SS' or epoch
-    seconds as digits; boolean from 'true'/'false'; string unchanged.
+    timestamp (UTC) from 'YYYY-MM-DDTHH:MM:SSZ' or epoch seconds as digits;
+    boolean from 'true'/'false'; string unchanged; anything else null.
     """
     dt = data_type.lower()
     if dt in ("bigint", "long"):
@@ -237,7 +259,6 @@ def text_to_type(text: Column, data_type: str) -> Column:
     if dt == "timestamp":
         return (
             F.when(text.rlike(r"^[0-9]+$"), F.timestamp_seconds(text.try_cast("bigint")))
-            .when(text.rlike(_TS_SPACE), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
             .when(text.rlike(_TS_ISO_Z), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
         )
     raise ValueError(f"unsupported declared type {data_type!r}")

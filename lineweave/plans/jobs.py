@@ -163,10 +163,7 @@ def drop_column(spark: SparkSession, base: str) -> DataFrame:
 def conform_types(spark: SparkSession, base: str) -> DataFrame:
     """Inquiry fields kept as text, then held to declared types, a required id and descriptions."""
     parsed = R.parsed_export(spark, base, "inquiry")
-    as_text = parsed.select(
-        "line_id",
-        *[J.field(f, "string").alias(f"inquiry_{f}") for f in ("id", "pessoa_id", "amount", "reason", "at")],
-    )
+    as_text = J.fields_as_text(parsed, ["id", "pessoa_id", "amount", "reason", "at"], prefix="inquiry_")
     specs = [
         S.FieldSpec("inquiry_id", "bigint", True, "Inquiry id"),
         S.FieldSpec("inquiry_pessoa_id", "bigint", False, "Id of the person inquired about"),
