@@ -117,16 +117,20 @@ def keyed_score1(typed: DataFrame) -> DataFrame:
     )
 
 
-def run_until(state: PairState, pessoa: DataFrame, score1: DataFrame, cutoff) -> int:
-    """Apply every landed file with ``landed_at <= cutoff`` not applied yet, as one batch.
+def run_until(state: PairState, spark: SparkSession, base: str, cutoff) -> int:
+    """Apply, as one batch, every landed file with ``landed_at`` before ``cutoff`` not applied yet.
 
-    ``pessoa`` and ``score1`` are typed lines carrying ``file_name`` and
-    ``landed_at``.  Returns the number of files applied.
+    New files are found from the raw landing tables (file names only); only
+    their lines are parsed.  Returns the number of files applied.
     """
+    from lineweave.sources import registry as R
+    from lineweave.sources.exports import read_landing_table
+
     applied = state.applied_files()
-    cut = F.col("landed_at") <= F.lit(cutoff).cast("timestamp")
+    cut = F.col("landed_at") < F.lit(cutoff)
     files = (
-        pessoa.select("file_name", "landed_at").unionByName(score1.select("file_name", "landed_at"))
+        read_landing_table(spark, base, "pessoa").select("file_name", "landed_at")
+        .unionByName(read_landing_table(spark, base, "score1").select("file_name", "landed_at"))
         .where(cut)
         .select("file_name")
         .distinct()
@@ -135,12 +139,9 @@ def run_until(state: PairState, pessoa: DataFrame, score1: DataFrame, cutoff) ->
     if not new_files:
         return 0
     names = F.col("file_name").isin(new_files)
-    state.apply(
-        state.last_batch() + 1,
-        keyed_pessoa(pessoa.where(names)),
-        keyed_score1(score1.where(names)),
-        new_files,
-    )
+    pessoa = R.load_export(spark, base, "pessoa", fields=["id", "nome", "doc", "score"], line_filter=names)
+    score1 = R.load_export(spark, base, "score1", fields=["id", "score1"], line_filter=names)
+    state.apply(state.last_batch() + 1, keyed_pessoa(pessoa), keyed_score1(score1), new_files)
     return len(new_files)
 
 

@@ -223,26 +223,27 @@ def write_table_job(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, target)
 
 
-def _landed_in(df: DataFrame, year: int) -> DataFrame:
+def _landed(year: int):
+    """Lines landed in a calendar year (UTC), as a filter on raw lines."""
     start = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
     end = dt.datetime(year + 1, 1, 1, tzinfo=dt.timezone.utc)
-    return df.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
+    return (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end))
 
 
 def append_to_table(spark: SparkSession, base: str) -> DataFrame:
     """Two runs, 2025 lines then 2026 lines, the second with overwrite off."""
     target = f"{_run_dir(spark, 'append')}/target"
-    rows = _pessoa(spark, base, keep=("line_id", "landed_at"))
-    write_table(_landed_in(rows, 2025).select(*PESSOA_COLUMNS), target, overwrite=True)
-    write_table(_landed_in(rows, 2026).select(*PESSOA_COLUMNS), target, overwrite=False)
+    for year, overwrite in ((2025, True), (2026, False)):
+        rows = R.load_export(spark, base, "pessoa", line_filter=_landed(year))
+        write_table(rows.select(*PESSOA_COLUMNS), target, overwrite=overwrite)
     return read_table(spark, target)
 
 
 def safe_replace_table(spark: SparkSession, base: str) -> DataFrame:
     """A replace that fails its required-field check keeps the old rows; a clean one replaces them."""
     target = f"{_run_dir(spark, 'safe_replace')}/target"
-    rows = _pessoa(spark, base, keep=("line_id", "landed_at"))
-    write_table(_landed_in(rows, 2025).select(*PESSOA_COLUMNS), target)
+    write_table(R.load_export(spark, base, "pessoa", line_filter=_landed(2025)).select(*PESSOA_COLUMNS), target)
+    rows = _pessoa(spark, base)
     strict = [S.FieldSpec(c, rows.schema[c].dataType.simpleString(), required=(c == "pessoa_id")) for c in PESSOA_COLUMNS]
     try:
         write_table(rows.select(*PESSOA_COLUMNS), target, schema=strict)
@@ -257,11 +258,14 @@ def safe_replace_table(spark: SparkSession, base: str) -> DataFrame:
 def incremental_denormalize(spark: SparkSession, base: str) -> DataFrame:
     """Person-score pairs kept current over four runs with rising landing cutoffs."""
     state = incremental.PairState(spark, _run_dir(spark, "incremental"))
-    pessoa = R.load_export(spark, base, "pessoa", fields=["id", "nome", "doc", "score"], keep=("line_id", "file_name", "landed_at"))
-    score1 = R.load_export(spark, base, "score1", fields=["id", "score1"], keep=("line_id", "file_name", "landed_at"))
-    cutoffs = ["2025-06-30 23:59:59", "2025-12-31 23:59:59", "2026-06-30 23:59:59", "2099-12-31 23:59:59"]
+    cutoffs = [
+        dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc),
+        dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+        dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
+        dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc),
+    ]
     for cut in cutoffs:
-        incremental.run_until(state, pessoa, score1, cut)
+        incremental.run_until(state, spark, base, cut)
     return state.read("pairs").select(*incremental.PAIR_COLUMNS)
 
 
@@ -291,9 +295,9 @@ def cogroup(spark: SparkSession, base: str) -> DataFrame:
 def merge_columns(spark: SparkSession, base: str) -> DataFrame:
     """2025 person lines merged with 2026 lines of the same id, later non-null values winning."""
     cols = ["line_id", "pessoa_id", "pessoa_nome", "pessoa_score", "pessoa_city_id", "pessoa_email"]
-    rows = _pessoa(spark, base, keep=("line_id", "landed_at"))
-    left = _landed_in(rows, 2025).select(*cols)
-    right = _landed_in(rows, 2026).select(*cols)
+    fields = ["id", "nome", "score", "city_id", "email"]
+    left = R.load_export(spark, base, "pessoa", fields=fields, line_filter=_landed(2025)).select(*cols)
+    right = R.load_export(spark, base, "pessoa", fields=fields, line_filter=_landed(2026)).select(*cols)
     return JN.merge_columns(left, right, "pessoa_id", "pessoa_id")
 
 
@@ -454,21 +458,24 @@ def exact_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_person_version(spark: SparkSession, base: str) -> DataFrame:
     """Person versions upserted, in two landing halves, into the current person table."""
-    rows = _pessoa(spark, base, keep=("line_id", "landed_at"))
     table = f"{_run_dir(spark, 'latest_person')}/current"
-    rank = versions.person_rank(rows)
+    rank = versions.person_rank(None)
     # The later half lands first, so older versions arriving afterwards must not win.
-    versions.upsert_latest(spark, table, _landed_in(rows, 2026), "pessoa_id", rank, versions.PERSON_COLUMNS)
-    return versions.upsert_latest(spark, table, _landed_in(rows, 2025), "pessoa_id", rank, versions.PERSON_COLUMNS)
+    for year in (2026, 2025):
+        rows = R.load_export(spark, base, "pessoa", line_filter=_landed(year))
+        merged = versions.upsert_latest(spark, table, rows, "pessoa_id", rank, versions.PERSON_COLUMNS)
+    return merged
 
 
 def latest_inquiry_version(spark: SparkSession, base: str) -> DataFrame:
-    rows = R.load_export(spark, base, "inquiry", fields=["id", "pessoa_id", "amount", "at"], keep=("line_id", "landed_at"))
     table = f"{_run_dir(spark, 'latest_inquiry')}/current"
     rank = [F.col("landed_at"), F.col("line_id")]
     cols = versions.INQUIRY_COLUMNS + ["landed_at"]
-    versions.upsert_latest(spark, table, _landed_in(rows, 2025), "inquiry_id", rank, cols)
-    merged = versions.upsert_latest(spark, table, _landed_in(rows, 2026), "inquiry_id", rank, cols)
+    for year in (2025, 2026):
+        rows = R.load_export(
+            spark, base, "inquiry", fields=["id", "pessoa_id", "amount", "at"], keep=("line_id", "landed_at"), line_filter=_landed(year)
+        )
+        merged = versions.upsert_latest(spark, table, rows, "inquiry_id", rank, cols)
     return merged.select(*versions.INQUIRY_COLUMNS)
 
 

@@ -36,7 +36,7 @@ def pick_latest(df: DataFrame, key: str, rank: list[Column], columns: list[str])
     return best.select("_best._row.*").select(*columns)
 
 
-def person_rank(df: DataFrame) -> list[Column]:
+def person_rank(df: DataFrame | None = None) -> list[Column]:
     """Newest ``pessoa_updated_at`` first (a null ranks below every time), then greatest line_id."""
     return [F.col("pessoa_updated_at").isNotNull(), F.col("pessoa_updated_at"), F.col("line_id")]
 

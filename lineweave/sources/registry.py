@@ -71,9 +71,17 @@ def typed_columns(
     ]
 
 
-def parsed_export(spark: SparkSession, base: str, export: str) -> DataFrame:
-    """Landed lines of ``export`` with the folded JSON object of each line."""
-    return J.parse_lines(read_landing_table(spark, base, export))
+def parsed_export(spark: SparkSession, base: str, export: str, line_filter: Column | None = None) -> DataFrame:
+    """Landed lines of ``export`` with the folded JSON object of each line.
+
+    ``line_filter`` (on line_id, file_name, landed_at or line) is applied to the
+    raw lines before parsing, so only the selected lines are parsed and the
+    filter reaches the Parquet scan.
+    """
+    lines = read_landing_table(spark, base, export)
+    if line_filter is not None:
+        lines = lines.where(line_filter)
+    return J.parse_lines(lines)
 
 
 def typed_export(
@@ -104,9 +112,10 @@ def load_export(
     namespace: str | None = None,
     fields: list[str] | None = None,
     keep: tuple[str, ...] = ("line_id",),
+    line_filter: Column | None = None,
 ) -> DataFrame:
-    """Read, parse and type one export in one step."""
-    return typed_export(parsed_export(spark, base, export), export, namespace, fields, keep)
+    """Read, parse and type one export in one step (see :func:`parsed_export` for ``line_filter``)."""
+    return typed_export(parsed_export(spark, base, export, line_filter), export, namespace, fields, keep)
 
 
 def export_label(name: str) -> Column:
