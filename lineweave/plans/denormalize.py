@@ -43,21 +43,41 @@ def person_score_pairs(pessoa: DataFrame, score1: DataFrame) -> DataFrame:
     return inner_join(p, s, "pessoa_id", "score1_id")
 
 
+def split_keyed(parsed: DataFrame, export: str, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Typed keyed lines and quarantined lines of one parsed export, from one parse.
+
+    The narrow projection both outputs need (typed fields; line text and reason
+    only on unkeyed lines) is persisted, so the JSON is parsed once although two
+    tables are written from it.  Lost blocks are recomputed from the lines.
+    """
+    reasons = quality.unkeyed_lines(parsed, export, keep_all=True)
+    typed = R.typed_export(reasons, export, fields=list(dict.fromkeys(["id", *fields])), keep=("line_id", "line", "reason"))
+    slim = typed.select(
+        "line_id",
+        *[c for c in typed.columns if c.startswith(f"{export}_")],
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
+    ).persist()
+    keyed = slim.where(F.col(f"{export}_id").isNotNull()).drop("line", "reason")
+    unkeyed = slim.where(F.col("reason").isNotNull()).select(F.lit(export).alias("export"), "line_id", "line", "reason")
+    return keyed, unkeyed
+
+
 def denormalize_etl(spark: SparkSession, base: str, target: str, quarantine: str | None = None, overwrite: bool = True) -> DataFrame:
     """The shipped job: persons joined to scores on id, five declared columns, target replaced.
 
     Lines without an integer id are written to ``quarantine`` (when given) with
-    their reason; they can join nothing.
+    their reason; they can join nothing.  Each export is parsed once for both
+    tables.
     """
-    pessoa_parsed = R.parsed_export(spark, base, "pessoa")
-    score_parsed = R.parsed_export(spark, base, "score1")
+    pessoa, p_bad = split_keyed(R.parsed_export(spark, base, "pessoa"), "pessoa", ["nome", "doc", "score"])
+    score1, s_bad = split_keyed(R.parsed_export(spark, base, "score1"), "score1", ["score1"])
     if quarantine is not None:
-        q = quality.unkeyed_lines(pessoa_parsed, "pessoa").unionByName(quality.unkeyed_lines(score_parsed, "score1"))
-        write_table(q, quarantine, overwrite=True)
-    pessoa = keyed_lines(pessoa_parsed, "pessoa", ["nome", "doc", "score"])
-    score1 = keyed_lines(score_parsed, "score1", ["score1"])
+        write_table(p_bad.unionByName(s_bad), quarantine, overwrite=True)
     pairs = person_score_pairs(pessoa, score1)
     write_table(pairs, target, overwrite=overwrite, schema=PERSON_SCORE_SCHEMA)
+    pessoa.unpersist()
+    score1.unpersist()
     return read_table(spark, target)
 
 
@@ -72,14 +92,12 @@ def denormalize_with_lookups(spark: SparkSession, base: str, target: str, quaran
     city = dimension_labels(spark, base, "city")
     segment = dimension_labels(spark, base, "segment")
     bureau = dimension_labels(spark, base, "bureau")
-    pessoa_parsed = R.parsed_export(spark, base, "pessoa")
-    score_parsed = R.parsed_export(spark, base, "score1")
+    pessoa, p_bad = split_keyed(R.parsed_export(spark, base, "pessoa"), "pessoa", ["nome", "doc", "score", "city_id", "segment_id"])
+    score1, s_bad = split_keyed(R.parsed_export(spark, base, "score1"), "score1", ["score1", "bureau_id"])
     if quarantine is not None:
-        q = quality.unkeyed_lines(pessoa_parsed, "pessoa").unionByName(quality.unkeyed_lines(score_parsed, "score1"))
-        write_table(q, quarantine, overwrite=True)
-    pessoa = keyed_lines(pessoa_parsed, "pessoa", ["nome", "doc", "score", "city_id", "segment_id"])
+        write_table(p_bad.unionByName(s_bad), quarantine, overwrite=True)
     pessoa = lookup_decode(lookup_decode(pessoa, "pessoa_city_id", city), "pessoa_segment_id", segment)
-    score1 = lookup_decode(keyed_lines(score_parsed, "score1", ["score1", "bureau_id"]), "score1_bureau_id", bureau)
+    score1 = lookup_decode(score1, "score1_bureau_id", bureau)
     pairs = person_score_pairs(pessoa, score1)
     schema = [
         FieldSpec("pessoa_id", "bigint"),

@@ -35,12 +35,13 @@ def malformed_lines(parsed: DataFrame, export: str, observation: Observation | N
     return src.where(bad).select(F.lit(export).alias("export"), "line_id", "n_objects", "kind")
 
 
-def unkeyed_lines(parsed: DataFrame, export: str, key_field: str = R.KEY_FIELD) -> DataFrame:
+def unkeyed_lines(parsed: DataFrame, export: str, key_field: str = R.KEY_FIELD, keep_all: bool = False) -> DataFrame:
     """Lines whose key field is not a JSON integer within 64 bits, with the reason.
 
     'no_object': the line completes no object; 'missing': no object gives the
     key a non-null value; 'not_integer': the winning value is text, a float or
-    an integer beyond 64 bits (or a nested value).
+    an integer beyond 64 bits (or a nested value).  With ``keep_all`` every
+    parsed row is kept, with a null reason when the line is keyed.
     """
     raw = J.raw_field(key_field)
     key = J.typed(raw, "bigint", key=True)
@@ -50,6 +51,8 @@ def unkeyed_lines(parsed: DataFrame, export: str, key_field: str = R.KEY_FIELD)
         .when(absent, F.lit("missing"))
         .otherwise(F.lit("not_integer"))
     )
+    if keep_all:
+        return parsed.withColumn("reason", F.when(key.isNull(), reason))
     return parsed.where(key.isNull()).select(F.lit(export).alias("export"), "line_id", "line", reason.alias("reason"))
 
 
@@ -209,8 +212,11 @@ def lookup_misses(fact: DataFrame, column: str, dim_ids: DataFrame, label: str |
 
     The fact side is reduced to one row per id before meeting the dimension.
     """
+    from lineweave.operators.joins import load_lookup_table
+
     counts = fact.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("n_lines"))
-    misses = counts.join(F.broadcast(dim_ids.select(F.col("_id").alias("id")).distinct()), "id", "left_anti")
+    ids = load_lookup_table(dim_ids.withColumn("_label", F.lit(None).cast("string")), "_id", "_label", validate=False)
+    misses = counts.join(ids.for_join().select("id").distinct(), "id", "left_anti")
     return misses.select(F.lit(label or column).alias("column"), "id", "n_lines")
 
 
