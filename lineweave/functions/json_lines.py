@@ -48,8 +48,6 @@ from lineweave.functions import json_fold
 # the Python standard library and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(json_fold)
 
-PARSED_COLUMNS = ("obj", "obj_any", "n_objects", "kind", "obj_text")
-
 _FOLD_SCHEMA = "n_objects int, kind string, folded string, folded_any string"
 
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")

@@ -102,11 +102,6 @@ def cogroup(
     )
 
 
-def key_counts(df: DataFrame, key: str, name: str = "n") -> DataFrame:
-    """Rows per non-null key (map-side combined before the shuffle)."""
-    return df.where(_q(key).isNotNull()).groupBy(_q(key).alias("key")).agg(F.count(F.lit(1)).alias(name))
-
-
 class LookupTableError(ValueError):
     pass
 

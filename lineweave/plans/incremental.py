@@ -19,7 +19,6 @@ committed at most once.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,7 +142,3 @@ def run_until(state: PairState, spark: SparkSession, base: str, cutoff) -> int:
     score1 = R.load_export(spark, base, "score1", fields=["id", "score1"], line_filter=names)
     state.apply(state.last_batch() + 1, keyed_pessoa(pessoa), keyed_score1(score1), new_files)
     return len(new_files)
-
-
-def describe(state: PairState) -> str:
-    return json.dumps({"batches": state.last_batch() + 1, "files": len(state.applied_files())})

@@ -58,19 +58,6 @@ def prefixed(namespace: str, field: str) -> str:
     return f"{namespace}_{field}"
 
 
-def typed_columns(
-    fields: list[tuple[str, str]],
-    namespace: str,
-    key_fields: tuple[str, ...] = (KEY_FIELD,),
-    obj: str = "obj",
-) -> list[Column]:
-    """One typed, namespaced column per declared field of a parsed line."""
-    return [
-        J.field(name, dtype, key=name in key_fields, obj=obj).alias(prefixed(namespace, name))
-        for name, dtype in fields
-    ]
-
-
 def parsed_export(spark: SparkSession, base: str, export: str, line_filter: Column | None = None) -> DataFrame:
     """Landed lines of ``export`` with the folded JSON object of each line.
 
@@ -116,7 +103,3 @@ def load_export(
 ) -> DataFrame:
     """Read, parse and type one export in one step (see :func:`parsed_export` for ``line_filter``)."""
     return typed_export(parsed_export(spark, base, export, line_filter), export, namespace, fields, keep)
-
-
-def export_label(name: str) -> Column:
-    return F.lit(name)

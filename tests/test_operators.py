@@ -144,3 +144,21 @@ def test_table_replace_is_all_or_nothing(spark):
     assert sorted(tuple(r) for r in read_table(spark, root).collect()) == [(1, "old"), (3, "more")]
     write_table(spark.createDataFrame([(4, "only")], "id bigint, v string"), root)
     assert [tuple(r) for r in read_table(spark, root).collect()] == [(4, "only")]
+
+
+def test_raw_export_files_are_read_line_by_line(spark):
+    from lineweave.sources.exports import read_export_files, scan_named_lines
+
+    root = tempfile.mkdtemp(prefix="raw-")
+    os.makedirs(f"{root}/pessoa/2025-01-01")
+    os.makedirs(f"{root}/score1/2025-01-01")
+    # Made-up export files: one with a blank line and a broken line.
+    with open(f"{root}/pessoa/2025-01-01/part-0.json", "w", encoding="utf-8") as fh:
+        fh.write('{"id":1,"nome":"Ana "}\n\n{"id":2\n')
+    with open(f"{root}/score1/2025-01-01/part-0.json", "w", encoding="utf-8") as fh:
+        fh.write('{"id":1,"score1":0}\n')
+    df = read_export_files(spark, root, "pessoa")
+    rows = sorted((r["file_name"], r["line"]) for r in df.collect())
+    assert rows == sorted([("pessoa/2025-01-01/part-0.json", t) for t in ('{"id":1,"nome":"Ana "}', "", '{"id":2')])
+    assert df.select("line_id").distinct().count() == 3
+    assert scan_named_lines(df, "score1").count() == 0
