@@ -176,10 +176,19 @@ def conform_types(spark: SparkSession, base: str) -> DataFrame:
 
 
 def required_field_check(spark: SparkSession, base: str) -> DataFrame:
-    """Rows breaking required fields of the person and score tables (a write would be refused)."""
-    p = S.required_violations(R.load_export(spark, base, "pessoa", fields=["id", "nome"]), ["pessoa_id", "pessoa_nome"], "pessoa")
-    s = S.required_violations(R.load_export(spark, base, "score1", fields=["id", "score1"]), ["score1_id", "score1_score1"], "score1")
-    return p.unionByName(s)
+    """Rows breaking required fields of the person and score tables; a guarded write is refused."""
+    pessoa = R.load_export(spark, base, "pessoa", fields=["id", "nome"])
+    score1 = R.load_export(spark, base, "score1", fields=["id", "score1"])
+    p = S.required_violations(pessoa, ["pessoa_id", "pessoa_nome"], "pessoa")
+    s = S.required_violations(score1, ["score1_id", "score1_score1"], "score1")
+    violations = p.unionByName(s)
+    target = f"{_run_dir(spark, 'required_checked')}/target"
+    try:
+        S.check_required(violations)
+        write_table(pessoa, target)
+    except S.RequiredFieldError:
+        pass
+    return violations
 
 
 # --- pipelines and sinks -------------------------------------------------------
