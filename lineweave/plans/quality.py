@@ -133,17 +133,28 @@ def case_variant_fields(parsed_by_export: dict[str, DataFrame]) -> DataFrame:
 
 
 def file_summary(parsed: DataFrame) -> DataFrame:
-    """Per landed file: lines, blank lines, unkeyed lines, distinct ids and distinct texts."""
+    """Per landed file: lines, blank lines, unkeyed lines, distinct ids and distinct texts.
+
+    A line's id and blankness follow from its text, so lines are first counted
+    per (file, text); the per-file totals then need a single distinct count
+    (ids) instead of two, which would copy every line once per distinct count.
+    """
     key = J.field(R.KEY_FIELD, "bigint", key=True)
     rows = parsed.select("file_name", "landed_at", "line", J.is_blank(F.col("line")).alias("_blank"), key.alias("_id"))
-    return rows.groupBy("file_name").agg(
+    per_text = rows.groupBy("file_name", "line").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("_n"),
+        F.first("_blank").alias("_blank"),
+        F.first("_id").alias("_id"),
+    )
+    return per_text.groupBy("file_name").agg(
         export_of("file_name").alias("export"),
         F.max("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if("_blank").alias("n_blank"),
-        F.count_if(F.col("_id").isNull()).alias("n_unkeyed"),
+        F.sum("_n").alias("n_lines"),
+        F.coalesce(F.sum(F.when(F.col("_blank"), F.col("_n"))), F.lit(0)).alias("n_blank"),
+        F.coalesce(F.sum(F.when(F.col("_id").isNull(), F.col("_n"))), F.lit(0)).alias("n_unkeyed"),
         F.count_distinct("_id").alias("n_ids"),
-        F.count_distinct("line").alias("n_texts"),
+        F.count(F.lit(1)).alias("n_texts"),
     ).select("file_name", "export", "landed_at", "n_lines", "n_blank", "n_unkeyed", "n_ids", "n_texts")
 
 
