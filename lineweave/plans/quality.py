@@ -45,7 +45,11 @@ def unkeyed_lines(parsed: DataFrame, export: str, key_field: str = R.KEY_FIELD,
     """
     raw = J.raw_field(key_field)
     key = J.typed(raw, "bigint", key=True)
-    absent = raw.isNull() | (J.variant_type(raw) == F.lit("VOID"))
+    # obj keeps scalars only on irregular lines; obj_any still shows a nested key value.
+    raw_any = J.raw_field(key_field, "obj_any")
+    absent = (raw.isNull() | (J.variant_type(raw) == F.lit("VOID"))) & (
+        raw_any.isNull() | (J.variant_type(raw_any) == F.lit("VOID"))
+    )
     reason = (
         F.when(F.col("n_objects") == 0, F.lit("no_object"))
         .when(absent, F.lit("missing"))

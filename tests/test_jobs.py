@@ -94,7 +94,7 @@ def test_quarantine_and_keyed_load_partition_lines(spark, base):
                 continue
             if not r["objs"]:
                 reason = "no_object"
-            elif "id" not in r["f"]:
+            elif not any(obj.get("id") is not None for obj in r["objs"]):
                 reason = "missing"
             else:
                 reason = "not_integer"

@@ -117,3 +117,25 @@ def test_parse_matches_reference_model(spark, sf, export):
             if not same:
                 mismatches.append((row["line_id"], name, want, have, row["line"][:120]))
     assert not mismatches, mismatches[:10]
+
+
+def test_unkeyed_reasons(spark):
+    from lineweave.plans import quality
+
+    # Made-up lines covering each reason a line cannot be keyed.
+    cases = {
+        '{"id":{"x":1}}': "not_integer",
+        '{"id":{"x":1}} junk': "not_integer",
+        '{"id":"7"}': "not_integer",
+        '{"id":7.0}{"a":1}': "not_integer",
+        '{"id":123456789012345678901}': "not_integer",
+        '{"a":1}': "missing",
+        '{"id":null}': "missing",
+        '{"ID":5}': "missing",
+        "": "no_object",
+        "[1,2]": "no_object",
+        '{"id":3}': None,
+    }
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "line_id bigint, line string")
+    got = {r["line"]: r["reason"] for r in quality.unkeyed_lines(J.parse_lines(df), "t").collect()}
+    assert got == {k: v for k, v in cases.items() if v is not None}
