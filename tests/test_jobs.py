@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lineweave.plans import jobs
-from tests import reference_parse as ref
+from tests import model_parse as ref
 from tests.conftest import data_dir
 
 BASE = None

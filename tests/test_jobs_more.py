@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lineweave.plans import jobs
-from tests import reference_parse as ref
+from tests import model_parse as ref
 from tests.conftest import data_dir
 from tests.test_jobs import lines, typed
 

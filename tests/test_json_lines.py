@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lineweave.functions import json_fold
 from lineweave.functions import json_lines as J
 from lineweave.sources import registry as R
-from tests import reference_parse as ref
+from tests import model_parse as ref
 
 # Edge-case lines, written for this test, with the (t_id, t_s) each must give.
 EDGE_LINES = [
@@ -92,7 +92,7 @@ def test_timestamps_are_utc_whatever_the_session_zone(spark):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("export", ["pessoa", "score1", "inquiry", "city"])
-def test_parse_matches_reference_model(spark, sf, export):
+def test_parse_matches_independent_model(spark, sf, export):
     from tests.conftest import data_dir
 
     base = data_dir(sf)
