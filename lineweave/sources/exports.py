@@ -29,13 +29,15 @@ def read_landing_table(spark: SparkSession, base: str, export: str) -> DataFrame
 
     Parsing is CPU-bound, so when the table's files give fewer scan splits than
     the cluster has cores (a few large row groups), the lines are spread
-    round-robin over the cores first.  A large table already has many splits
-    and is read as it lies.
+    round-robin over more tasks first, at most eight per split so a tiny table
+    does not become thousands of tiny tasks.  A large table already has many
+    splits and is read as it lies.
     """
     df = spark.read.parquet(landing_table_path(base, export)).select(*LINE_COLUMNS)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < cores:
+        df = df.repartition(min(cores, 8 * splits))
     return df
 
 
