@@ -1,0 +1,41 @@
+"""Connected components of a graph held as a table of edges.
+
+Large-star steps link each node's larger neighbours to its smallest neighbour, small-
+star steps its smaller ones.  Alternated, they turn every component into a star around
+its smallest node in a number of steps that grows with the logarithm of its size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lineweave.llm.work import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m")).withColumn("m", F.least("u", "m"))
+    return both.where("b > a").join(least, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+    inner = edges.join(least, F.col("a") == F.col("u")).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return inner.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and the smallest node ``component`` it reaches, from edges ``a``, ``b``.
+
+    Only nodes that reach a smaller one are listed.  Edges may repeat, run either way
+    or start and end at one node; those with a null end are ignored.
+    """
+    directed = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current, before = stored(directed.distinct(), "edges"), None
+    while True:
+        state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or not state[0]:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = state
+        current = stored(_small_star(_large_star(current)), "edges")

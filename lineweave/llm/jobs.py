@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.llm import language_id, quality_model, quality_rules, secret_scan, source_mixing, warc_archive
+from lineweave.llm import language_id, near_duplicates, quality_model, quality_rules, secret_scan, source_mixing, warc_archive
 from lineweave.llm.work import fresh_path
 
 
@@ -61,3 +61,8 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     folder = fresh_path(spark, "warc")
     manifest = warc_archive.write_archive(_table(spark, base, "pages"), folder)
     return warc_archive.read_archive(spark, folder, manifest).drop("url", "payload")
+
+
+def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate group of every document, by three-word shingles and a similarity of 0.85."""
+    return near_duplicates.near_duplicate_groups(_table(spark, base, "documents"), size=3, percent=85)
