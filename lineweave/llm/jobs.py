@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.llm import language_id, near_duplicates, quality_model, quality_rules, secret_scan, source_mixing, warc_archive
+from lineweave.llm import language_id, near_duplicates, quality_model, quality_rules, repeated_text, secret_scan, source_mixing, warc_archive
 from lineweave.llm.work import fresh_path
 
 
@@ -66,3 +66,9 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate group of every document, by three-word shingles and a similarity of 0.85."""
     return near_duplicates.near_duplicate_groups(_table(spark, base, "documents"), size=3, percent=85)
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    left = repeated_text.remove_repeats(_table(spark, base, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("removed_starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
