@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.llm import language_id, near_duplicates, quality_model, quality_rules, repeated_text, secret_scan, source_mixing, warc_archive
+from lineweave.llm import language_id, near_duplicates, piece_encoding, quality_model, quality_rules, repeated_text, secret_scan, source_mixing, warc_archive
 from lineweave.llm.work import fresh_path
 
 
@@ -72,3 +72,11 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     left = repeated_text.remove_repeats(_table(spark, base, "documents"), length=400)
     return left.select("doc_id", "n_bytes", "n_removed", F.size("removed_starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text again."""
+    vocabulary = piece_encoding.read_vocabulary()
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    decoded = piece_encoding.decode_ids(piece_encoding.encode_texts(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
