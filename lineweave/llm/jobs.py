@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.llm import language_id, near_duplicates, piece_encoding, quality_model, quality_rules, repeated_text, secret_scan, source_mixing, warc_archive
+from lineweave.llm import language_id, metric_search, near_duplicates, piece_encoding, quality_model, quality_rules, repeated_text, secret_scan, source_mixing, warc_archive
 from lineweave.llm.work import fresh_path
 
 
@@ -80,3 +80,12 @@ def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents").select("doc_id", "text")
     decoded = piece_encoding.decode_ids(piece_encoding.encode_texts(docs, vocabulary), vocabulary)
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def search_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product of 1/64 steps."""
+    table = _table(spark, base, "embeddings")
+    number = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = table.where(~F.exists("embedding", number)).select("vec_id", whole.alias("vector"))
+    return metric_search.nearest_rows(vectors, F.col("vec_id") % 20 == 0, k=20)
