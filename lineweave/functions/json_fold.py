@@ -59,6 +59,9 @@ def make_decoder() -> json.JSONDecoder:
     )
 
 
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _skip_ws(text: str, i: int) -> int:
     n = len(text)
     while i < n and text[i] in _WS:
@@ -67,38 +70,34 @@ def _skip_ws(text: str, i: int) -> int:
 
 
 def _scan_array(text: str, i: int, out: list, dec: json.JSONDecoder) -> tuple[int, bool]:
-    """Scan an array starting after its '['; collect objects met inside it.
+    """Scan an array starting after its '['; collect objects met inside it, however deep arrays nest.
 
     Returns the index after the array and whether the scan may go on.
     """
-    i = _skip_ws(text, i)
-    if i < len(text) and text[i] == "]":
-        return i + 1, True
+    depth, opened = 1, True
     while True:
         i = _skip_ws(text, i)
         if i >= len(text):
             return i, False
-        ch = text[i]
-        if ch == "[":
-            i, ok = _scan_array(text, i + 1, out, dec)
-            if not ok:
-                return i, False
-        else:
+        if text[i] == "[":
+            i, depth, opened = i + 1, depth + 1, True
+            continue
+        if not (opened and text[i] == "]"):
             try:
                 value, i = dec.raw_decode(text, i)
-            except ValueError:
+            except (ValueError, RecursionError):
                 return i, False
             if isinstance(value, dict):
                 out.append(value)
-        i = _skip_ws(text, i)
-        if i >= len(text):
+            i = _skip_ws(text, i)
+        while i < len(text) and text[i] == "]":
+            i, depth = i + 1, depth - 1
+            if not depth:
+                return i, True
+            i = _skip_ws(text, i)
+        if i >= len(text) or text[i] != ",":
             return i, False
-        if text[i] == ",":
-            i += 1
-            continue
-        if text[i] == "]":
-            return i + 1, True
-        return i, False
+        i, opened = i + 1, False
 
 
 def completed_objects(text: str, dec: json.JSONDecoder) -> list[dict]:
@@ -117,7 +116,7 @@ def completed_objects(text: str, dec: json.JSONDecoder) -> list[dict]:
             continue
         try:
             value, i = dec.raw_decode(text, i)
-        except ValueError:
+        except (ValueError, RecursionError):
             return out
         if isinstance(value, dict):
             out.append(value)
@@ -135,7 +134,7 @@ def line_kind(text: str, n_objects: int, dec: json.JSONDecoder) -> str:
     if stripped.startswith("{"):
         try:
             _, end = dec.raw_decode(stripped, 0)
-        except ValueError:
+        except (ValueError, RecursionError):
             return "extra_text"
         if end == len(stripped):
             return "ok"
@@ -157,7 +156,9 @@ def _encode(value) -> str:
 
 
 def _encode_object(fields: dict) -> str:
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _encode(v) for k, v in fields.items()) + "}"
+    text = "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _encode(v) for k, v in fields.items()) + "}"
+    # Half a surrogate pair has no UTF-8 form.
+    return _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def _is_scalar(value) -> bool:

@@ -36,6 +36,8 @@ column type.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -172,13 +174,18 @@ def typed(value: Column, data_type: str, key: bool = False, type_name: Column |
         return F.when(is_str | is_int | is_frac | (t == F.lit("BOOLEAN")), text)
     if dt == "timestamp":
         return (
-            F.when(is_int, F.timestamp_seconds(_as(value, "bigint")))
+            F.when(is_int, _epoch_seconds(_as(value, "bigint")))
             .when(is_str & text.rlike(_TS_SPACE), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
             .when(is_str & text.rlike(_TS_ISO_Z), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
         )
     raise ValueError(f"unsupported declared type {data_type!r}")
 
 
+def _epoch_seconds(seconds: Column) -> Column:
+    """The time ``seconds`` after 1970, null outside the years 1 to 9999."""
+    return F.when(seconds.between(-62135596800, 253402300799), F.timestamp_seconds(seconds))
+
+
 def field(name: str, data_type: str, key: bool = False, obj: str = "obj") -> Column:
     """Typed value of top-level field ``name`` from the folded line object."""
     return typed(raw_field(name, obj), data_type, key)
@@ -197,12 +204,27 @@ def typed_fields(
     row, not once per branch of the conversion.
     """
     n = len(fields)
-    stage1 = parsed.select(*keep, *[raw_field(f, obj).alias(f"_v{i}") for i, (f, _, _, _) in enumerate(fields)])
+    as_written = obj == "obj" and "obj_text" in parsed.columns
+
+    def text(i: int) -> Column:
+        # A variant rewrites fractions (12.50 as 12.5), so text columns take them from the line.
+        name, data_type = fields[i][:2]
+        plain = _as(F.col(f"_v{i}"), "string")
+        if not as_written or data_type.lower() != "string":
+            return plain
+        number = rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+        same = lambda x: x.try_cast("double") == _as(F.col(f"_v{i}"), "double")
+        written = F.try_element_at(F.filter(F.regexp_extract_all(F.col("_line"), F.lit(number), F.lit(1)), same), F.lit(-1))
+        fraction = variant_type(F.col(f"_v{i}")).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+        return F.when(fraction, F.coalesce(written, plain)).otherwise(plain)
+
+    source = [F.col("obj_text").alias("_line")] if as_written else []
+    stage1 = parsed.select(*keep, *source, *[raw_field(f, obj).alias(f"_v{i}") for i, (f, _, _, _) in enumerate(fields)])
     stage2 = stage1.select(
         *keep,
         *[F.col(f"_v{i}") for i in range(n)],
         *[variant_type(F.col(f"_v{i}")).alias(f"_t{i}") for i in range(n)],
-        *[_as(F.col(f"_v{i}"), "string").alias(f"_s{i}") for i in range(n)],
+        *[text(i).alias(f"_s{i}") for i in range(n)],
     )
     return stage2.select(
         *keep,
@@ -256,7 +278,7 @@ def text_to_type(text: Column, data_type: str) -> Column:
         return text
     if dt == "timestamp":
         return (
-            F.when(text.rlike(r"^[0-9]+$"), F.timestamp_seconds(text.try_cast("bigint")))
+            F.when(text.rlike(r"^[0-9]+$"), _epoch_seconds(text.try_cast("bigint")))
             .when(text.rlike(_TS_ISO_Z), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
         )
     raise ValueError(f"unsupported declared type {data_type!r}")

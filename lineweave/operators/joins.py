@@ -14,9 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _q(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
@@ -114,15 +111,14 @@ class LookupTable:
     rows: int
 
     def for_join(self) -> DataFrame:
-        """The table as a join side, broadcast only when its measured size allows."""
-        return F.broadcast(self.frame) if self.rows <= BROADCAST_ROW_LIMIT else self.frame
+        """The table as a join side; Spark broadcasts it if its size in bytes allows."""
+        return self.frame
 
 
 def load_lookup_table(dim: DataFrame, key: str, value: str, validate: bool = True) -> LookupTable:
     """Reduce a dimension to (id, label) and check that ids are present and unique.
 
-    The check is one small aggregate job over the dimension; it also measures the
-    row count that decides whether the table may be broadcast.
+    The check is one small aggregate job over the dimension.
     """
     frame = dim.select(_q(key).cast("bigint").alias("id"), _q(value).cast("string").alias("label"))
     stats = frame.agg(

@@ -90,12 +90,23 @@ def conform_types(
     return apply_schema(converted, specs, keep)
 
 
+def _shaped(value: Column, have: T.DataType, want: T.DataType) -> Column:
+    """``value`` as type ``want``, nested fields matched by name; those it lacks are null."""
+    if isinstance(want, T.StructType) and isinstance(have, T.StructType):
+        own = {f.name: f.dataType for f in have.fields}
+        parts = [(_shaped(value.getField(f.name), own[f.name], f.dataType) if f.name in own else F.lit(None).cast(f.dataType)).alias(f.name) for f in want.fields]
+        return F.when(value.isNotNull(), F.struct(*parts))
+    if isinstance(want, T.ArrayType) and isinstance(have, T.ArrayType):
+        return F.transform(value, lambda x: _shaped(x, have.elementType, want.elementType))
+    return value.cast(want)
+
+
 def apply_schema(df: DataFrame, specs: list[FieldSpec], keep: tuple[str, ...] = ()) -> DataFrame:
     """Set declared nullability and descriptions on columns already of the right type."""
     struct = to_struct(specs)
     kept = [f for f in df.schema.fields if f.name in keep]
     target = T.StructType(kept + list(struct.fields))
-    cols = [_q(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in target.fields]
+    cols = [_shaped(_q(f.name), df.schema[f.name].dataType, f.dataType).alias(f.name, metadata=f.metadata) for f in target.fields]
     return _with_nullability(df.select(*cols), target)
 
 

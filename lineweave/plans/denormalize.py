@@ -17,6 +17,7 @@ from lineweave.operators.columns import key_by
 from lineweave.operators.joins import inner_join, load_lookup_table, lookup_decode
 from lineweave.operators.schema import FieldSpec
 from lineweave.plans import quality
+from lineweave.session import stored
 from lineweave.sources import registry as R
 from lineweave.sources.tables import read_table, write_table
 
@@ -47,17 +48,20 @@ def split_keyed(parsed: DataFrame, export: str, fields: list[str]) -> tuple[Data
     """Typed keyed lines and quarantined lines of one parsed export, from one parse.
 
     The narrow projection both outputs need (typed fields; line text and reason
-    only on unkeyed lines) is persisted, so the JSON is parsed once although two
-    tables are written from it.  Lost blocks are recomputed from the lines.
+    only on unkeyed lines) is written to the working folder, so the JSON is parsed
+    once although two tables are written from it, and every run reads the lines anew.
     """
     reasons = quality.unkeyed_lines(parsed, export, keep_all=True)
     typed = R.typed_export(reasons, export, fields=list(dict.fromkeys(["id", *fields])), keep=("line_id", "line", "reason"))
-    slim = typed.select(
-        "line_id",
-        *[c for c in typed.columns if c.startswith(f"{export}_")],
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        "reason",
-    ).persist()
+    slim = stored(
+        typed.select(
+            "line_id",
+            *[c for c in typed.columns if c.startswith(f"{export}_")],
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+            "reason",
+        ),
+        f"split-{export}",
+    )
     keyed = slim.where(F.col(f"{export}_id").isNotNull()).drop("line", "reason")
     unkeyed = slim.where(F.col("reason").isNotNull()).select(F.lit(export).alias("export"), "line_id", "line", "reason")
     return keyed, unkeyed
@@ -76,8 +80,6 @@ def denormalize_etl(spark: SparkSession, base: str, target: str, quarantine: str
         write_table(p_bad.unionByName(s_bad), quarantine, overwrite=True)
     pairs = person_score_pairs(pessoa, score1)
     write_table(pairs, target, overwrite=overwrite, schema=PERSON_SCORE_SCHEMA)
-    pessoa.unpersist()
-    score1.unpersist()
     return read_table(spark, target)
 
 
@@ -222,13 +224,14 @@ def denormalize_graph(spark: SparkSession, base: str, graph: ExportGraph) -> Dat
 
 
 def default_export_graph() -> ExportGraph:
-    """Inquiries with their person, the person's city and segment names and the bureau name."""
+    """Inquiries with their person and its scores, the person's city and segment names and the bureau name."""
     inquiry = ExportNode("inquiry", ("id", "pessoa_id", "bureau_id", "amount", "reason", "at"))
     pessoa = ExportNode("pessoa", ("id", "nome", "doc", "score", "city_id", "segment_id"))
     return ExportGraph(
         root=inquiry,
         links=[
             KeyLink("inquiry_pessoa_id", pessoa),
+            KeyLink("pessoa_id", ExportNode("score1", ("id", "score1"))),
             KeyLink("pessoa_city_id", ExportNode("city", ("id", "nome")), lookup=True),
             KeyLink("pessoa_segment_id", ExportNode("segment", ("id", "nome")), lookup=True),
             KeyLink("inquiry_bureau_id", ExportNode("bureau", ("id", "nome")), lookup=True),

@@ -1,12 +1,7 @@
 """Person ids linked through shared document numbers (connected components).
 
-The graph is bipartite, ids on one side and documents on the other, so no
-id-to-id pairs are ever formed.  Labels propagate by alternating minima:
-each document takes the smallest label of its ids, each id the smallest label
-of its documents, until no label changes.  Every round is two hash aggregates
-whose partial minima combine map-side, so a document shared by many ids costs
-one row per task.  Each round's labels are checkpointed to the shared
-checkpoint folder so lineage stays short however many rounds are needed.
+No pairs of ids are formed: every id of a document is linked to the document's smallest
+id, so a document shared by many ids costs one edge each.
 """
 
 from __future__ import annotations
@@ -14,38 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.session import checkpoint_root
-
-MAX_ROUNDS = 64
+from lineweave.operators.components import connected_components
+from lineweave.session import stored
 
 
 def linked_groups(pessoa: DataFrame, id_col: str = "pessoa_id", doc_col: str = "pessoa_doc") -> DataFrame:
     """One row per distinct non-null id: pessoa_id, group_id (smallest id), group_size."""
-    spark = pessoa.sparkSession
-    checkpoint_root(spark)
-    nodes = pessoa.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct()
-    edges = (
-        pessoa.where(F.col(id_col).isNotNull() & F.col(doc_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(doc_col).alias("doc"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        doc_label = edges.join(labels, "id").groupBy("doc").agg(F.min("label").alias("dl"))
-        proposed = edges.join(doc_label, "doc").groupBy("id").agg(F.min("dl").alias("pl"))
-        updated = (
-            labels.join(proposed, "id", "left")
-            .select("id", F.least("label", F.coalesce("pl", "label")).alias("label"), (F.col("pl") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"document links did not settle within {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("pessoa_id"), F.col("label").alias("group_id"), "group_size"
-    )
+    held = stored(pessoa.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(doc_col).alias("doc")).distinct(), "id-documents")
+    least = held.where("doc is not null").groupBy(F.col("doc").alias("_doc")).agg(F.min("id").alias("b"))
+    edges = held.join(least, F.col("doc") == F.col("_doc")).select(F.col("id").alias("a"), "b")
+    labels = held.select("id").distinct().join(connected_components(edges), F.col("id") == F.col("node"), "left")
+    labels = labels.select("id", F.coalesce("component", "id").alias("group_id"))
+    sizes = labels.groupBy(F.col("group_id").alias("_group")).agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, F.col("group_id") == F.col("_group")).select(F.col("id").alias("pessoa_id"), "group_id", "group_size")

@@ -117,7 +117,7 @@ def keyed_score1(typed: DataFrame) -> DataFrame:
 
 
 def run_until(state: PairState, spark: SparkSession, base: str, cutoff) -> int:
-    """Apply, as one batch, every landed file with ``landed_at`` before ``cutoff`` not applied yet.
+    """Apply, as one batch, every landed file landed up to ``cutoff`` and not applied yet.
 
     New files are found from the raw landing tables (file names only); only
     their lines are parsed.  Returns the number of files applied.
@@ -126,7 +126,7 @@ def run_until(state: PairState, spark: SparkSession, base: str, cutoff) -> int:
     from lineweave.sources.exports import read_landing_table
 
     applied = state.applied_files()
-    cut = F.col("landed_at") < F.lit(cutoff)
+    cut = F.col("landed_at") <= F.lit(cutoff)
     files = (
         read_landing_table(spark, base, "pessoa").select("file_name", "landed_at")
         .unionByName(read_landing_table(spark, base, "score1").select("file_name", "landed_at"))

@@ -83,11 +83,15 @@ def json_fold_objects(spark: SparkSession, base: str) -> DataFrame:
     return R.typed_export(multi, "pessoa", fields=["id", "nome", "score"], keep=("line_id", "n_objects"))
 
 
-def json_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines of the growing exports that are not exactly one JSON object, with their kind."""
+def json_malformed_lines(spark: SparkSession, base: str, observations: dict[str, Observation] | None = None) -> DataFrame:
+    """Lines of the growing exports that are not exactly one JSON object, with their kind.
+
+    ``observations`` gives an observation per export, which holds the count of such
+    lines once the result has been written or collected.
+    """
     frames = []
     for export in R.GROWING_EXPORTS:
-        obs = Observation(f"malformed_{export}")
+        obs = (observations or {}).get(export) or Observation(f"malformed_{export}")
         frames.append(quality.malformed_lines(R.parsed_export(spark, base, export), export, obs))
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
@@ -101,12 +105,12 @@ def quarantine_unkeyed_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, target)
 
 
-def load_keyed_table(spark: SparkSession, base: str) -> DataFrame:
-    """Score lines keyed by their integer id; lines without one are set aside."""
-    parsed = R.parsed_export(spark, base, "score1")
-    typed = R.typed_export(parsed, "score1")
-    obs = Observation("load_keyed_score1")
-    keyed = C.key_by(typed, "score1_id", "key", observation=obs)
+def load_keyed_table(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Score lines keyed by their integer id; lines without one go to the table ``quarantine``."""
+    fields = ["id", "doc", "score1", "bureau_id", "scored_at"]
+    typed, unkeyed = D.split_keyed(R.parsed_export(spark, base, "score1"), "score1", fields)
+    write_table(unkeyed, quarantine or _run_dir(spark, "score1-quarantine"))
+    keyed = C.key_by(typed, "score1_id", "key")
     return keyed.select("line_id", "key", "score1_id", "score1_doc", "score1_score1", "score1_bureau_id", "score1_scored_at")
 
 
@@ -117,12 +121,14 @@ def namespace_columns(spark: SparkSession, base: str) -> DataFrame:
     return C.namespace_columns(plain, "inquiry")
 
 
-def key_by(spark: SparkSession, base: str) -> DataFrame:
-    """Inquiry lines keyed by inquiry id, re-keyed by person id; null new keys are counted and dropped."""
+def key_by(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
+    """Inquiry lines keyed by inquiry id, re-keyed by person id; null new keys are dropped.
+
+    ``observation`` holds their count once the result has been written or collected.
+    """
     typed = R.load_export(spark, base, "inquiry", fields=["id", "pessoa_id"])
     loaded = C.key_by(typed, "inquiry_id", "key")
-    obs = Observation("rekey_inquiry")
-    return C.key_by(loaded, "inquiry_pessoa_id", "key", observation=obs).select("line_id", "key", "inquiry_id", "inquiry_pessoa_id")
+    return C.key_by(loaded, "inquiry_pessoa_id", "key", observation=observation).select("line_id", "key", "inquiry_id", "inquiry_pessoa_id")
 
 
 def project_to_schema(spark: SparkSession, base: str) -> DataFrame:
@@ -160,8 +166,12 @@ def drop_column(spark: SparkSession, base: str) -> DataFrame:
     return df
 
 
-def conform_types(spark: SparkSession, base: str) -> DataFrame:
-    """Inquiry fields kept as text, then held to declared types, a required id and descriptions."""
+def conform_types(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
+    """Inquiry fields kept as text, then held to declared types, a required id and descriptions.
+
+    ``observation`` holds the count of rows dropped for want of an id once the result has
+    been written or collected.
+    """
     parsed = R.parsed_export(spark, base, "inquiry")
     as_text = J.fields_as_text(parsed, ["id", "pessoa_id", "amount", "reason", "at"], prefix="inquiry_")
     specs = [
@@ -171,8 +181,7 @@ def conform_types(spark: SparkSession, base: str) -> DataFrame:
         S.FieldSpec("inquiry_reason", "string", False, "Stated reason, verbatim"),
         S.FieldSpec("inquiry_at", "timestamp", False, "Time of the inquiry, UTC"),
     ]
-    obs = Observation("conform_inquiry")
-    return S.conform_types(as_text, specs, keep=("line_id",), on_required="drop", observation=obs)
+    return S.conform_types(as_text, specs, keep=("line_id",), on_required="drop", observation=observation)
 
 
 def required_field_check(spark: SparkSession, base: str) -> DataFrame:
@@ -239,6 +248,12 @@ def _landed(year: int):
     return (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end))
 
 
+def _landed_late(late: bool):
+    """Raw lines landed from 2026 on, or all others: two batches that leave no line out."""
+    recent = F.coalesce(F.col("landed_at") >= F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)), F.lit(False))
+    return recent if late else ~recent
+
+
 def append_to_table(spark: SparkSession, base: str) -> DataFrame:
     """Two runs, 2025 lines then 2026 lines, the second with overwrite off."""
     target = f"{_run_dir(spark, 'append')}/target"
@@ -256,8 +271,9 @@ def safe_replace_table(spark: SparkSession, base: str) -> DataFrame:
     strict = [S.FieldSpec(c, rows.schema[c].dataType.simpleString(), required=(c == "pessoa_id")) for c in PESSOA_COLUMNS]
     try:
         write_table(rows.select(*PESSOA_COLUMNS), target, schema=strict)
-    except Exception:
-        pass
+    except Exception as refusal:
+        if "required field" not in str(refusal):
+            raise
     else:
         raise RuntimeError("a replace with null required fields was not refused")
     write_table(rows.where(F.col("pessoa_id").isNotNull()).select(*PESSOA_COLUMNS), target, schema=strict)
@@ -470,8 +486,8 @@ def latest_person_version(spark: SparkSession, base: str) -> DataFrame:
     table = f"{_run_dir(spark, 'latest_person')}/current"
     rank = versions.person_rank(None)
     # The later half lands first, so older versions arriving afterwards must not win.
-    for year in (2026, 2025):
-        rows = R.load_export(spark, base, "pessoa", line_filter=_landed(year))
+    for late in (True, False):
+        rows = R.load_export(spark, base, "pessoa", line_filter=_landed_late(late))
         merged = versions.upsert_latest(spark, table, rows, "pessoa_id", rank, versions.PERSON_COLUMNS)
     return merged
 
@@ -480,9 +496,9 @@ def latest_inquiry_version(spark: SparkSession, base: str) -> DataFrame:
     table = f"{_run_dir(spark, 'latest_inquiry')}/current"
     rank = [F.col("landed_at"), F.col("line_id")]
     cols = versions.INQUIRY_COLUMNS + ["landed_at"]
-    for year in (2025, 2026):
+    for late in (False, True):
         rows = R.load_export(
-            spark, base, "inquiry", fields=["id", "pessoa_id", "amount", "at"], keep=("line_id", "landed_at"), line_filter=_landed(year)
+            spark, base, "inquiry", fields=["id", "pessoa_id", "amount", "at"], keep=("line_id", "landed_at"), line_filter=_landed_late(late)
         )
         merged = versions.upsert_latest(spark, table, rows, "inquiry_id", rank, cols)
     return merged.select(*versions.INQUIRY_COLUMNS)

@@ -79,8 +79,13 @@ def any_fields(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataF
 
 def json_scalar_typing(parsed: DataFrame) -> DataFrame:
     """Each top-level scalar of each line typed by its own JSON type."""
-    f = scalar_fields(parsed).where(F.col("json_type") != F.lit("bigint_overflow"))
+    f = scalar_fields(parsed, keep=("line_id", "obj_text"))
     as_double = F.try_variant_get(F.col("value"), "$", "double")
+    # Beyond 64 bits only the text tells an integer, which has no row, from a float.
+    beyond = F.col("json_type").isin("float", "bigint_overflow") & (F.abs(as_double) >= 2.0**63)
+    written = F.from_json("obj_text", "map<string,string>")[F.col("field")]
+    kind = F.when(beyond, F.when(written.rlike("^-?[0-9]+$"), "bigint_overflow").otherwise("float")).otherwise(F.col("json_type"))
+    f = f.withColumn("json_type", kind).where(F.col("json_type") != F.lit("bigint_overflow"))
     f = f.where((F.col("json_type") != F.lit("float")) | (as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))))
     return f.select(
         "line_id",

@@ -9,8 +9,9 @@ a fresh folder of its own; on a cluster it refuses to guess.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the session's working folder."""
     return "/".join([checkpoint_root(spark), *parts])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh place in the working folder and read back.
+
+    For results that several later steps read: they are computed once, a lost executor
+    costs a re-read only, and nothing stays in a cache.
+    """
+    path = work_path(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,18 +27,10 @@ def landing_table_path(base: str, export: str) -> str:
 def read_landing_table(spark: SparkSession, base: str, export: str) -> DataFrame:
     """All landed lines of one export: line_id, file_name, landed_at, line.
 
-    Parsing is CPU-bound, so when the table's files give fewer scan splits than
-    the cluster has cores (a few large row groups), the lines are spread
-    round-robin over more tasks first, at most eight per split so a tiny table
-    does not become thousands of tiny tasks.  A large table already has many
-    splits and is read as it lies.
+    Lines are parsed in the tasks that scan them, so the size of scan splits and row
+    groups decides how far parsing spreads.
     """
-    df = spark.read.parquet(landing_table_path(base, export)).select(*LINE_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores:
-        df = df.repartition(min(cores, 8 * splits))
-    return df
+    return spark.read.parquet(landing_table_path(base, export)).select(*LINE_COLUMNS)
 
 
 def scan_named_lines(lines: DataFrame, export: str) -> DataFrame:

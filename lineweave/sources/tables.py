@@ -71,13 +71,19 @@ def _read_json(spark: SparkSession, path: str) -> dict:
     return json.loads("\n".join(lines))
 
 
-def _create_json(spark: SparkSession, path: str, content: dict) -> None:
+def _create_json(spark: SparkSession, path: str, content: dict) -> bool:
+    """Write a new file as a whole or not at all; false if ``path`` is taken."""
     fs, p = _jvm_path(spark, path)
-    out = fs.create(p, False)
+    temporary = _jvm_path(spark, f"{path}.{uuid.uuid4().hex}")[1]
+    out = fs.create(temporary, False)
     try:
         out.write(bytearray(json.dumps(content).encode("utf-8")))
     finally:
         out.close()
+    if not fs.exists(p) and fs.rename(temporary, p):
+        return True
+    fs.delete(temporary, False)
+    return False
 
 
 class CommitConflict(RuntimeError):
@@ -122,10 +128,8 @@ def write_table(
         "mode": "overwrite" if overwrite else "append",
         "schema": df.schema.json(),
     }
-    try:
-        _create_json(spark, f"{root}/{_COMMITS}/{version + 1:010d}.json", entry)
-    except Exception as exc:
-        raise CommitConflict(f"version {version + 1} of {root} was committed by another run") from exc
+    if not _create_json(spark, f"{root}/{_COMMITS}/{version + 1:010d}.json", entry):
+        raise CommitConflict(f"version {version + 1} of {root} was committed by another run")
     return version + 1
 
 

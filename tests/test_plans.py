@@ -29,8 +29,9 @@ def test_scan_reads_only_needed_columns(spark):
     assert schemas == ["ReadSchema: struct<line_id:bigint,line:string>"]
 
 
-def test_lookup_is_a_broadcast_join(spark):
-    dim = spark.createDataFrame([(1, "a")], "id bigint, nome string")
+def test_small_lookup_is_a_broadcast_join(spark, tmp_path):
+    spark.createDataFrame([(1, "a")], "id bigint, nome string").write.parquet(f"{tmp_path}/dim")
+    dim = spark.read.parquet(f"{tmp_path}/dim")
     fact = spark.range(100).select(F.col("id").alias("line_id"), (F.col("id") % 3).alias("t_c"))
     out = JN.lookup_decode(fact, "t_c", JN.load_lookup_table(dim, "id", "nome"))
     assert "BroadcastHashJoin" in _plan(out)

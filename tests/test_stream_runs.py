@@ -4,6 +4,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from lineweave.plans import jobs
 from lineweave.streaming import runs
 from tests.conftest import data_dir
@@ -36,8 +38,10 @@ def test_stream_results_equal_batch_results(spark, base):
     assert decoded.count() == jobs.scan_named_lines_job(spark, base).count()
 
 
-def test_export_graph_pairs_every_inquiry_with_its_person(spark, base):
+def test_export_graph_pairs_every_inquiry_with_its_person_and_scores(spark, base):
     graph = jobs.denormalize_export_graph(spark, base)
-    assert graph.count() == jobs.inner_join(spark, base).count()
+    scores = jobs.load_keyed_table(spark, base).groupBy("key").count()
+    pairs = jobs.inner_join(spark, base).join(scores, F.col("pessoa_id") == F.col("key"))
+    assert graph.count() == pairs.agg(F.sum("count")).first()[0]
     assert {"inquiry_bureau_id", "pessoa_city_id", "pessoa_segment_id"} <= set(graph.columns)
     assert dict(graph.dtypes)["pessoa_city_id"] == "string"
