@@ -6,11 +6,24 @@ Every function takes ``(spark, base)``, where ``base`` holds Parquet tables such
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.llm import language_id, metric_search, near_duplicates, piece_encoding, quality_model, quality_rules, repeated_text, secret_scan, source_mixing, warc_archive
-from lineweave.llm.work import fresh_path
+from lineweave.llm import (
+    language_id,
+    metric_search,
+    near_duplicates,
+    piece_encoding,
+    quality_model,
+    quality_rules,
+    repeated_text,
+    secret_scan,
+    source_mixing,
+    warc_archive,
+)
+from lineweave.session import work_path
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -58,7 +71,7 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write every page to WARC archives, read them back and describe each record."""
-    folder = fresh_path(spark, "warc")
+    folder = work_path(spark, "warc", uuid.uuid4().hex)
     manifest = warc_archive.write_archive(_table(spark, base, "pages"), folder)
     return warc_archive.read_archive(spark, folder, manifest).drop("url", "payload")
 

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineweave.llm.work import sampled, stored, text_slices
+from lineweave.llm.work import sampled, text_slices
+from lineweave.session import stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"

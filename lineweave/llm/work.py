@@ -1,31 +1,10 @@
-"""Durable intermediate tables.
-
-Results that several later steps read are written once, as Parquet, to the shared
-folder of the session.  A lost executor then costs a re-read, not a recomputation,
-and every reader sees the same rows.
-"""
+"""Samples of rows and slices of texts."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.session import work_path
-
-
-def fresh_path(spark, name: str) -> str:
-    """A path in the shared working folder that nothing has used before."""
-    return work_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared working folder and read back."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def sampled(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, all of them if it has no more.
