@@ -145,7 +145,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
 class Encoder:
     """Encodes batches of texts, remembering up to ``most`` words it has met."""
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, most: int = 250_000):
         self.vocabulary, self.most = vocabulary, most
         self.clear()
 
@@ -185,7 +185,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = Encoder(vocabulary)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in text_slices(texts, 1_000_000):
+            for a, b in text_slices(texts):
                 ids, sizes = encoder.encode(texts[a:b])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, lists], names=[*batch.schema.names, "token_ids"])

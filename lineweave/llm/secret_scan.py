@@ -217,8 +217,10 @@ def scan_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton], min_log_o
             found = all_spans(text, formats, min_log_odds) if text else []
             base = _joined([s for s in found if s[1] < 3])
             kinds = [s[1] for s in found]
-            rows.append((*(kinds.count(k) for k in range(4)), base, _joined(found), hashlib.sha256(base.encode()).hexdigest(), _masked(text, found, mask) if found else text))
+            rows.append((*(kinds.count(k) for k in range(4)), base, _joined(found), hashlib.sha256(base.encode()).hexdigest(), _masked(text, found, mask) if found else None))
         return pd.DataFrame(rows, columns=list(added))
 
     found = F.pandas_udf(scan, ", ".join(f"{c} {t}" for c, t in added.items()))
-    return docs.withColumn("_found", found("text")).select(*docs.columns, *[f"_found.{c}" for c in added])
+    # Texts without a credential, nearly all, do not come back from Python.
+    results = [F.coalesce("_found.masked", "text").alias(c) if c == "masked" else F.col(f"_found.{c}") for c in added]
+    return docs.withColumn("_found", found("text")).select(*docs.columns, *results)

@@ -19,7 +19,7 @@ def sampled(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(steps)) < int(steps * rows / total))
 
 
-def text_slices(texts, most: int = 2_000_000):
+def text_slices(texts, most: int = 500_000):
     """Index ranges of ``texts`` holding about ``most`` characters each, at least one text."""
     start, size = 0, 0
     for i, text in enumerate(texts):
