@@ -94,6 +94,8 @@ def with_revisits(pages: DataFrame, min_payload: int = 0) -> DataFrame:
         .where("_n > 1")
         .drop("_n")
     )
+    # Once written its size is known: if few payloads repeat, pages are not shuffled to find them.
+    first = stored(first, "repeated-payloads")
     joined = digested.join(first, (F.col("_sha1") == F.col("_of")) & (F.col("_size") == F.col("_long")), "left")
     return joined.select("page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("_first")), F.col("_first")).alias("refers_to"))
 
