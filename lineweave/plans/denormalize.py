@@ -120,7 +120,9 @@ def join_chain(spark: SparkSession, base: str, target: str) -> DataFrame:
     pessoa = keyed_lines(R.parsed_export(spark, base, "pessoa"), "pessoa", ["nome"])
     score1 = keyed_lines(R.parsed_export(spark, base, "score1"), "score1", ["score1", "bureau_id"])
     inquiry = R.load_export(spark, base, "inquiry", fields=["id", "pessoa_id", "amount", "at"]).drop("line_id")
-    first = person_score_pairs(pessoa, score1).drop("pessoa_line_id", "score1_line_id")
+    # Written first: joined directly, its partitioning would be used again for the second
+    # join, and Spark splits skewed partitions only where both sides are shuffled for the join.
+    first = stored(person_score_pairs(pessoa, score1).drop("pessoa_line_id", "score1_line_id"), "person-scores")
     rekeyed = key_by(first, "pessoa_id", key_name="_chain_key")
     chained = inner_join(rekeyed, inquiry, "_chain_key", "inquiry_pessoa_id")
     schema = [

@@ -20,7 +20,7 @@ from lineweave.operators import columns as C
 from lineweave.operators import joins as JN
 from lineweave.operators import schema as S
 from lineweave.plans import denormalize as D
-from lineweave.plans import groups, incremental, nesting, profile, quality, versions
+from lineweave.plans import groups, incremental, nesting, profile, quality, timelines, versions
 from lineweave.sources import registry as R
 from lineweave.sources.exports import read_landing_table, scan_named_lines
 from lineweave.sources.tables import read_table, write_table
@@ -548,3 +548,38 @@ def approx_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def sample_lines_for_audit(spark: SparkSession, base: str) -> DataFrame:
     frames = [profile.audit_sample(read_landing_table(spark, base, e), e) for e in R.GROWING_EXPORTS]
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+# --- reports along time -------------------------------------------------------
+
+
+def _inquiries_once(spark: SparkSession, base: str) -> DataFrame:
+    fields = ["id", "pessoa_id", "amount", "at"]
+    return versions.latest_inquiry(R.load_export(spark, base, "inquiry", fields=fields, keep=("line_id", "landed_at")))
+
+
+def person_score_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every score line in the order scored, per person, with the bureau's name."""
+    return timelines.score_history(R.load_export(spark, base, "score1"), D.dimension_labels(spark, base, "bureau"))
+
+
+def person_version_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Every person version with the time span in which it held."""
+    return timelines.version_intervals(_pessoa(spark, base))
+
+
+def inquiry_daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Inquiries per day, bureau and reason, re-sends and corrections counted once."""
+    fields = ["id", "bureau_id", "reason", "at"]
+    return timelines.daily_volume(R.load_export(spark, base, "inquiry", fields=fields, keep=("line_id", "landed_at")))
+
+
+def score_at_inquiry(spark: SparkSession, base: str) -> DataFrame:
+    """Every inquiry with the score that the person had at that moment."""
+    scores = R.load_export(spark, base, "score1", fields=["id", "score1", "scored_at"])
+    return timelines.scores_in_force(_inquiries_once(spark, base), scores)
+
+
+def inquiry_velocity(spark: SparkSession, base: str) -> DataFrame:
+    """Every inquiry with the number of the person's inquiries in the 30 days up to it."""
+    return timelines.inquiry_rates(_inquiries_once(spark, base))
