@@ -13,12 +13,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineweave.functions.json_lines import parse_lines
 from lineweave.operators.columns import key_by
-from lineweave.operators.joins import inner_join, load_lookup_table, lookup_decode
+from lineweave.operators.joins import inner_join, load_lookup_table, lookup, lookup_decode, lookup_decode_many
 from lineweave.operators.schema import FieldSpec
 from lineweave.plans import quality
 from lineweave.session import stored
 from lineweave.sources import registry as R
+from lineweave.sources.exports import read_named_file
 from lineweave.sources.tables import read_table, write_table
 
 # Output of the shipped person-score job.
@@ -89,6 +91,25 @@ def dimension_labels(spark: SparkSession, base: str, export: str):
     return load_lookup_table(dim, "_id", "_nome")
 
 
+def load_table_with_lookups(
+    spark: SparkSession, base: str, name: str, lookups: dict[str, str], quarantine: str, fields: list[str] | None = None
+) -> DataFrame:
+    """One export read from ``<base>/<name>.json``, keyed by id, with ids decoded to names.
+
+    ``lookups`` maps a field to the dimension, also a file below ``base``, that names its
+    ids; a dimension with a null or repeated id fails the load.  Lines without an integer
+    id are written to ``quarantine`` with their reason.
+    """
+    specs = []
+    for column, dimension in lookups.items():
+        dim = R.typed_export(parse_lines(read_named_file(spark, base, dimension)), dimension, namespace="", fields=["id", "nome"])
+        specs.append(lookup(load_lookup_table(dim, "_id", "_nome"), column))
+    parsed = parse_lines(read_named_file(spark, base, name))
+    keyed, unkeyed = split_keyed(parsed, name, fields or [f for f, _ in R.EXPORT_FIELDS[name]])
+    write_table(unkeyed, quarantine, overwrite=True)
+    return key_by(lookup_decode_many(keyed, name, specs), f"{name}_id", "key").drop("line_id")
+
+
 def denormalize_with_lookups(spark: SparkSession, base: str, target: str, quarantine: str | None = None) -> DataFrame:
     """Person-score pairs with city, segment and bureau ids decoded to their names."""
     city = dimension_labels(spark, base, "city")

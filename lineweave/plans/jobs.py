@@ -214,6 +214,14 @@ def denormalize_with_lookups(spark: SparkSession, base: str) -> DataFrame:
     return D.denormalize_with_lookups(spark, base, f"{run}/target", quarantine=f"{run}/quarantine")
 
 
+def load_table_with_lookups(spark: SparkSession, base: str) -> DataFrame:
+    """Persons from ``<base>/pessoa.json`` keyed by id, with the names of their city and segment."""
+    lookups = {"city_id": "city", "segment_id": "segment"}
+    quarantine = f"{_run_dir(spark, 'load_with_lookups')}/quarantine"
+    loaded = D.load_table_with_lookups(spark, base, "pessoa", lookups, quarantine, ["nome", "doc", "score", *lookups])
+    return loaded.select("key", "pessoa_id", "pessoa_nome", "pessoa_doc", "pessoa_score", "pessoa_city_id", "pessoa_segment_id")
+
+
 def join_chain(spark: SparkSession, base: str) -> DataFrame:
     return D.join_chain(spark, base, f"{_run_dir(spark, 'join_chain')}/target")
 

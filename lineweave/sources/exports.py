@@ -72,6 +72,21 @@ def read_export_files(spark: SparkSession, base: str, export: str) -> DataFrame:
     )
 
 
+def read_named_file(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Lines of ``<base>/<name>.json``, a single file or a folder of parts, verbatim.
+
+    Nothing else below ``base`` is read.  ``line_id`` tells lines apart within one run;
+    write the result before using it twice.
+    """
+    lines = spark.read.option("lineSep", "\n").text(f"{base.rstrip('/')}/{name}.json")
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(f"{name}.json").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def export_of(file_name_col: str = "file_name"):
     """The export name: the text before the first '/' of the file name."""
     return F.substring_index(F.col(file_name_col), "/", 1)
