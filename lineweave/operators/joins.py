@@ -2,9 +2,8 @@
 
 Fact-to-fact joins are plain equi-joins: Spark picks sort-merge or shuffled hash
 join and adaptive execution splits skewed key partitions (a single account can
-hold a tenth of a table).  Dimension lookups broadcast the dimension only after
-its row count has been measured against a bound; above it they fall back to a
-shuffled join.
+hold a tenth of a table).  Dimensions are joined likewise: Spark broadcasts them
+if their size in bytes allows, and shuffles them otherwise.
 """
 
 from __future__ import annotations
@@ -23,15 +22,35 @@ def inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     """Every pair of rows with equal, non-null keys; both key columns are kept.
 
     m left and n right rows of a key give m*n rows.  Column names of the two
-    sides must not clash (namespace them first, or use :func:`merge_columns`).
+    sides must not clash (namespace them first, or use :func:`merged_join`).
     """
     clash = set(left.columns) & set(right.columns)
     if clash:
-        raise ValueError(f"columns on both sides: {sorted(clash)}; namespace them or use merge_columns")
+        raise ValueError(f"columns on both sides: {sorted(clash)}; namespace them or use merged_join")
     l, r = left.alias("l"), right.alias("r")
     return l.join(r, F.col(f"l.`{left_key}`") == F.col(f"r.`{right_key}`"), "inner")
 
 
+def merged_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Join on the keys and merge each matched pair into one row, ready to be joined again.
+
+    For a column present on both sides the right value wins where it is not null, else the
+    left value survives; such columns must have the same type.  No column is renamed: the
+    left columns come first, then those that only the right side has.
+    """
+    joined = left.alias("l").join(right.alias("r"), F.col(f"l.`{left_key}`") == F.col(f"r.`{right_key}`"), "inner")
+    cols = []
+    for c in left.columns:
+        value = F.col(f"l.`{c}`")
+        if c in right.columns:
+            lt, rt = left.schema[c].dataType, right.schema[c].dataType
+            if lt != rt:
+                raise TypeError(f"column {c!r} is {lt.simpleString()} on the left and {rt.simpleString()} on the right")
+            value = F.coalesce(F.col(f"r.`{c}`"), value)
+        cols.append(value.alias(c))
+    return joined.select(*cols, *[F.col(f"r.`{c}`") for c in right.columns if c not in left.columns])
+
+
 def merge_columns(
     left: DataFrame,
     right: DataFrame,
@@ -40,29 +59,10 @@ def merge_columns(
     left_id: str = "line_id",
     right_id: str = "line_id",
 ) -> DataFrame:
-    """Join on the keys and merge each matched pair into one row.
-
-    For a column present on both sides the right value wins where it is not null,
-    else the left value survives.  The two row ids come out as ``left_<id>`` and
-    ``right_<id>``.  Clashing columns must have the same type.
-    """
-    l, r = left.alias("l"), right.alias("r")
-    joined = l.join(r, F.col(f"l.`{left_key}`") == F.col(f"r.`{right_key}`"), "inner")
-    cols = [F.col(f"l.`{left_id}`").alias(f"left_{left_id}"), F.col(f"r.`{right_id}`").alias(f"right_{right_id}")]
-    skip = {left_id, right_id}
-    for c in left.columns + [c for c in right.columns if c not in left.columns]:
-        if c in skip:
-            continue
-        if c in left.columns and c in right.columns:
-            lt, rt = left.schema[c].dataType, right.schema[c].dataType
-            if lt != rt:
-                raise TypeError(f"column {c!r} is {lt.simpleString()} on the left and {rt.simpleString()} on the right")
-            cols.append(F.coalesce(F.col(f"r.`{c}`"), F.col(f"l.`{c}`")).alias(c))
-        elif c in left.columns:
-            cols.append(F.col(f"l.`{c}`").alias(c))
-        else:
-            cols.append(F.col(f"r.`{c}`").alias(c))
-    return joined.select(*cols)
+    """:func:`merged_join` that keeps both row ids, as ``left_<id>`` and ``right_<id>``."""
+    ids = [f"left_{left_id}", f"right_{right_id}"]
+    merged = merged_join(left.withColumnRenamed(left_id, ids[0]), right.withColumnRenamed(right_id, ids[1]), left_key, right_key)
+    return merged.select(*ids, *[_q(c) for c in merged.columns if c not in ids])
 
 
 def cogroup(

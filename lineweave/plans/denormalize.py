@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.json_lines import parse_lines
 from lineweave.operators.columns import key_by
-from lineweave.operators.joins import inner_join, load_lookup_table, lookup, lookup_decode, lookup_decode_many
+from lineweave.operators.joins import inner_join, load_lookup_table, lookup, lookup_decode, lookup_decode_many, merged_join
 from lineweave.operators.schema import FieldSpec
 from lineweave.plans import quality
 from lineweave.session import stored
@@ -136,6 +136,34 @@ def denormalize_with_lookups(spark: SparkSession, base: str, target: str, quaran
     return read_table(spark, target)
 
 
+def denormalize_score_regions(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Persons, their scores and their city in one wide table; replaces ``target``.
+
+    Scores share the persons' namespace, so the document is the score line's where it has
+    one, else the person's.  Persons without a score line or a known city give no row.
+    """
+    pessoa = R.load_export(spark, base, "pessoa", fields=["id", "nome", "doc", "score", "city_id"])
+    score1 = R.load_export(spark, base, "score1", namespace="pessoa", fields=["id", "doc", "score1"])
+    city = R.load_export(spark, base, "city", namespace="pessoa_city").drop("line_id")
+    scored = merged_join(
+        pessoa.withColumnRenamed("line_id", "pessoa_line_id"), score1.withColumnRenamed("line_id", "score1_line_id"), "pessoa_id", "pessoa_id"
+    )
+    schema = [
+        FieldSpec("pessoa_line_id", "bigint"),
+        FieldSpec("score1_line_id", "bigint"),
+        FieldSpec("pessoa_id", "bigint"),
+        FieldSpec("pessoa_nome", "string"),
+        FieldSpec("pessoa_doc", "string"),
+        FieldSpec("pessoa_score", "bigint"),
+        FieldSpec("pessoa_score1", "bigint"),
+        FieldSpec("pessoa_city_id", "bigint"),
+        FieldSpec("pessoa_city_nome", "string"),
+        FieldSpec("pessoa_city_uf", "string"),
+    ]
+    write_table(merged_join(scored, city, "pessoa_city_id", "pessoa_city_id"), target, overwrite=True, schema=schema)
+    return read_table(spark, target)
+
+
 def join_chain(spark: SparkSession, base: str, target: str) -> DataFrame:
     """Persons joined to scores on id, re-keyed by person id, joined to inquiries."""
     pessoa = keyed_lines(R.parsed_export(spark, base, "pessoa"), "pessoa", ["nome"])

@@ -226,6 +226,11 @@ def join_chain(spark: SparkSession, base: str) -> DataFrame:
     return D.join_chain(spark, base, f"{_run_dir(spark, 'join_chain')}/target")
 
 
+def denormalize_score_regions(spark: SparkSession, base: str) -> DataFrame:
+    """Persons with their scores and city in one wide table, for reports by region."""
+    return D.denormalize_score_regions(spark, base, f"{_run_dir(spark, 'score_regions')}/target")
+
+
 def denormalize_latest(spark: SparkSession, base: str) -> DataFrame:
     latest = versions.latest_person(_pessoa(spark, base))
     return D.denormalize_latest(spark, base, f"{_run_dir(spark, 'denormalize_latest')}/target", latest)
@@ -431,6 +436,15 @@ def split_two_lists(spark: SparkSession, base: str) -> DataFrame:
     return nesting.two_list_profile(pessoa, score1, inquiry)
 
 
+def person_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """The newest version of every person with all scores and inquiries nested; target replaced."""
+    score1 = R.load_export(spark, base, "score1", fields=["id", "score1", "bureau_id", "scored_at"])
+    profiles = nesting.person_profiles(versions.latest_person(_pessoa(spark, base)), score1, _inquiries_once(spark, base))
+    target = f"{_run_dir(spark, 'profiles')}/target"
+    write_table(profiles, target, schema=nesting.PROFILE_SCHEMA)
+    return read_table(spark, target)
+
+
 # --- export quality ------------------------------------------------------------------
 
 
