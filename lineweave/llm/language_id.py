@@ -129,5 +129,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best[a:b] = np.where(score[a:b] > 0, p.argmax(axis=1), len(model.languages))
         return pd.DataFrame({"lang_pred": names[best], "score": score})
 
-    predicted = F.pandas_udf(predict, "lang_pred string, score double")
+    # Were it deterministic, a filter on the result would make Spark predict every text twice.
+    predicted = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
     return docs.withColumn("_found", predicted("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
