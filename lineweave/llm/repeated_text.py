@@ -131,7 +131,10 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], most: int) -> Iterator[pd.DataFrame]:
-    """Frames of complete groups, ``most`` bytes or one group each, from rows sorted by ``keys``."""
+    """Frames of complete groups, ``most`` bytes or one group each, from rows sorted by ``keys``.
+
+    Groups that agree in the first key hold copies of the same rows and never share a frame.
+    """
     held, size, last = [], 0, None
     for frame in frames:
         values = frame[keys].to_numpy()
@@ -139,7 +142,7 @@ def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], most: int) ->
         for a, b in zip(breaks[:-1], breaks[1:], strict=True):
             if a == b:
                 continue
-            if size >= most and tuple(values[a]) != last:
+            if held and tuple(values[a]) != last and (size >= most or values[a][0] == last[0]):
                 yield pd.concat(held)
                 held, size = [], 0
             held.append(frame.iloc[a:b])
