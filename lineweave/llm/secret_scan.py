@@ -16,10 +16,10 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.llm.work import sampled
+from lineweave.session import stored
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -32,6 +32,8 @@ PLAIN = "plain"
 CLASSES = {c: group[0] for group in ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ") for c in group}
 CLASS_LOG_SIZE = {"0": math.log(10), "a": math.log(6), "g": math.log(20), "A": math.log(6), "G": math.log(20)}
 RARE = math.log(1e-4)
+#: Characters of an example that an automaton follows; a longer one teaches no end.
+FOLLOWED = 200
 
 Span = tuple[int, int, int, str]
 
@@ -64,7 +66,7 @@ class FormatAutomaton:
         self.ends: list[int] = [0]
         for value in values:
             state = 0
-            for c in value:
+            for c in value[:FOLLOWED]:
                 c = CLASSES.get(c, c)
                 self.uses[state][c] = self.uses[state].get(c, 0) + 1
                 if c not in self.next[state]:
@@ -73,7 +75,7 @@ class FormatAutomaton:
                     self.uses.append({})
                     self.ends.append(0)
                 state = self.next[state][c]
-            self.ends[state] += 1
+            self.ends[state] += len(value) <= FOLLOWED
         self._spread = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge_states()
         self._logs = self._log_probabilities()
@@ -144,11 +146,11 @@ class FormatAutomaton:
         return total + self._logs[state][""][0]
 
 
-def learn_formats(docs: DataFrame, max_docs: int = 20_000, max_values: int = 1_000) -> dict[str, FormatAutomaton]:
+def learn_formats(docs: DataFrame, max_values: int = 1_000) -> dict[str, FormatAutomaton]:
     """One automaton per kind of known credential, and one for ``plain`` tokens.
 
-    Examples come from about ``max_docs`` documents, at most ``max_values`` distinct
-    ones of each kind.  Kinds without an example get no automaton.
+    Examples come from all documents; of each kind the ``max_values`` distinct ones with
+    the least hashes are learned.  Kinds without an example get no automaton.
     """
 
     def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,15 +158,20 @@ def learn_formats(docs: DataFrame, max_docs: int = 20_000, max_values: int = 1_0
             rows = set()
             for text in frame["text"]:
                 known = known_spans(text)
-                rows.update((KINDS[k], value[:200]) for _, k, _, value in known)
-                rows.update((PLAIN, value[:200]) for _, _, value in other_tokens(text, known))
+                rows.update((KINDS[k], value[: FOLLOWED + 1]) for _, k, _, value in known)
+                rows.update((PLAIN, value[: FOLLOWED + 1]) for _, _, value in other_tokens(text, known))
             yield pd.DataFrame(sorted(rows), columns=["kind", "value"])
 
-    rows = sampled(docs.where("text is not null"), "doc_id", max_docs).select("text")
-    found = rows.mapInPandas(examples, "kind string, value string").distinct()
-    some = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    found = found.withColumn("_place", F.row_number().over(some)).where(F.col("_place") <= max_values).orderBy("kind", "_place").toPandas()
-    return {kind: FormatAutomaton(values) for kind, values in found.groupby("kind")["value"]}
+    rows = docs.where("text is not null").select("text")
+    found = stored(rows.mapInPandas(examples, "kind string, value string").distinct(), "credential-examples")
+    found = found.withColumn("hash", F.xxhash64("value"))
+    # Hashes are spread evenly, so the least ones of a kind lie below a known share of their range.
+    near = F.lit(False)
+    for kind, n in found.groupBy("kind").count().collect():
+        share = (max_values + 6 * max_values**0.5 + 20) / n
+        near |= (F.col("kind") == kind) & (F.col("hash") / 2.0**64 + 0.5 <= share)
+    least = found.where(near).toPandas().sort_values(["kind", "hash", "value"]).groupby("kind").head(max_values)
+    return {kind: FormatAutomaton(values) for kind, values in least.groupby("kind")["value"]}
 
 
 def all_spans(text: str, formats: dict[str, FormatAutomaton], min_log_odds: float) -> list[Span]:
