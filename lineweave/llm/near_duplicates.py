@@ -26,8 +26,9 @@ from lineweave.llm.text_bytes import mixed, piece_hashes, utf8, word_bounds
 from lineweave.operators.components import connected_components
 from lineweave.session import stored
 
-#: Classes of a cluster that one task compares at once.
+#: Classes of a cluster in a block, and shingles in their sets; a task compares two blocks at once.
 BLOCK = 4_000
+BLOCK_SHINGLES = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -96,15 +97,17 @@ def signatures(docs: DataFrame, size: int, rows: int, bands: int, seed: int = 1)
 
 
 def candidate_clusters(signed: DataFrame) -> DataFrame:
-    """(set_id, cluster) of classes that agree with another one in a band."""
+    """Classes that agree with another one in a band: set_id, cluster, n_shingles and the least doc_id as ``holder``."""
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.first("bands").alias("bands"))
     keys = stored(classes.select("set_id", F.explode("bands").alias("key")), "band-keys")
     shared = keys.groupBy(F.col("key").alias("k")).agg(F.min("set_id").alias("b"), F.max("set_id").alias("_most")).where("b != _most")
     edges = keys.join(shared, F.col("key") == F.col("k")).select(F.col("set_id").alias("a"), "b")
     found = connected_components(edges)
-    return found.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")).unionByName(
+    found = found.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")).unionByName(
         found.select(F.col("component").alias("set_id"), F.col("component").alias("cluster")).distinct()
     )
+    holders = signed.groupBy(F.col("set_id").alias("_set")).agg(F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n_shingles"))
+    return found.join(holders, F.col("set_id") == F.col("_set")).drop("_set")
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -142,12 +145,12 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return pairs
 
 
-def confirmed_links(docs: DataFrame, signed: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) between classes, confirmed on full shingle sets within clusters."""
-    blocks = clusters.groupBy(F.col("cluster").alias("_cluster")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
-    holders = signed.groupBy(F.col("set_id").alias("_set")).agg(F.min("doc_id").alias("_holder"))
-    members = clusters.join(blocks, F.col("cluster") == F.col("_cluster")).join(holders, F.col("set_id") == F.col("_set"))
-    members = members.select("cluster", "set_id", "_blocks", "_holder")
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = clusters.groupBy(F.col("cluster").alias("_cluster")).agg(F.ceil(needed).cast("int").alias("_blocks"))
+    members = clusters.join(blocks, F.col("cluster") == F.col("_cluster"))
+    members = members.select("cluster", "set_id", "_blocks", F.col("holder").alias("_holder"))
     texts = docs.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("_holder"))).drop("doc_id", "_holder")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, row
     """
     signed = stored(signatures(docs, size, rows, bands), "signatures")
     clusters = stored(candidate_clusters(signed), "clusters")
-    links = connected_components(confirmed_links(docs, signed, clusters, size, percent))
+    links = connected_components(confirmed_links(docs, clusters, size, percent))
     placed = signed.select("doc_id", "n_shingles", "set_id").join(links, F.col("set_id") == F.col("node"), "left")
     placed = placed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("_group"))
     named = placed.where("_group is not null").groupBy(F.col("_group").alias("_of")).agg(F.min("doc_id").alias("_least"))
