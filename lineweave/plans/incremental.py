@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.sources.tables import _create_json, _jvm_path, _read_json
+from lineweave.sources.tables import CommitConflict, _create_json, _jvm_path, _read_json
 
 PAIR_COLUMNS = [
     "pessoa_id",
@@ -96,7 +96,8 @@ class PairState:
         s_new = self.spark.read.schema(_SCHEMAS["score1"]).parquet(f"{self.root}/{parts['score1']}")
         pairs = _pairs(p_new, old_s.unionByName(s_new)).unionByName(_pairs(old_p, s_new))
         pairs.select(*PAIR_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/{parts['pairs']}")
-        _create_json(self.spark, f"{self.root}/_batches/{batch:010d}.json", {"batch": batch, "files": sorted(files), "parts": parts})
+        if not _create_json(self.spark, f"{self.root}/_batches/{batch:010d}.json", {"batch": batch, "files": sorted(files), "parts": parts}):
+            raise CommitConflict(f"batch {batch} of {self.root} could not be committed")
         return True
 
 

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.sources.tables import _create_json, _jvm_path, _read_json
+from lineweave.sources.tables import CommitConflict, _create_json, _jvm_path, _read_json
 
 
 class BatchLog:
@@ -50,7 +50,8 @@ class BatchLog:
 
     def commit(self, batch: int, parts: dict[str, str], extra: dict | None = None) -> None:
         entry = {"batch": batch, "parts": parts, **(extra or {})}
-        _create_json(self.spark, f"{self.root}/_batches/{batch:010d}.json", entry)
+        if not _create_json(self.spark, f"{self.root}/_batches/{batch:010d}.json", entry):
+            raise CommitConflict(f"batch {batch} of {self.root} could not be committed")
 
     def new_token(self) -> str:
         return uuid.uuid4().hex[:12]

@@ -1,0 +1,21 @@
+"""A batch whose commit file cannot be created fails instead of passing as applied."""
+
+import pytest
+
+from lineweave.plans import incremental
+from lineweave.sources.tables import CommitConflict
+from lineweave.streaming.state import BatchLog
+
+
+def test_a_taken_batch_is_a_conflict(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, f"{tmp_path}/log", {})
+    log.commit(0, {})
+    with pytest.raises(CommitConflict):
+        log.commit(0, {})
+
+    state = incremental.PairState(spark, f"{tmp_path}/pairs")
+    lines = [spark.createDataFrame([], incremental._SCHEMAS[c]) for c in ("pessoa", "score1")]
+    assert state.apply(0, *lines, ["a"])
+    monkeypatch.setattr(state, "has_batch", lambda batch: False)
+    with pytest.raises(CommitConflict):
+        state.apply(0, *lines, ["b"])
