@@ -77,12 +77,12 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, max_docs: int = 6_000, max_words: int = 50_000, max_grams: int = 20_000) -> LanguageModel:
     """A model from the ``text`` and ``lang`` of about ``max_docs`` rows of ``labelled``.
 
-    Rows without lang or text teach nothing.  Per language the ``max_words`` most
+    Rows without lang or text teach nothing.  Rare languages are drawn in full.  Per language the ``max_words`` most
     frequent words seen twice or more are kept, and per language and length the
     ``max_grams`` most frequent n-grams, so the model's size does not follow the
     corpus.
     """
-    rows = sampled(labelled.where("lang is not null and text is not null"), "doc_id", max_docs)
+    rows = sampled(labelled.where("lang is not null and text is not null"), "doc_id", max_docs, by="lang")
     words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("entry"))
     words = stored(words.groupBy("lang", "entry").agg(F.count(F.lit(1)).alias("n")), "language-words")
     marked = F.concat(F.lit("<"), F.col("entry"), F.lit(">"))

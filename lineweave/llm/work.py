@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sampled(df: DataFrame, key: str, rows: int) -> DataFrame:
+def sampled(df: DataFrame, key: str, rows: int, by: str) -> DataFrame:
     """About ``rows`` rows of ``df``, all of them if it has no more.
 
-    Rows are chosen by a hash of ``key``, so reruns choose alike.  Models are fitted
+    Every value of ``by`` gets an equal part, and what rare values leave of theirs goes to
+    the others.  Rows are chosen by a hash of ``key``, so reruns choose alike.  Models are fitted
     on such samples; what they score is never sampled.
     """
-    total = df.count()
-    if total <= rows:
+    counts = sorted(df.groupBy(by).count().collect(), key=lambda r: r["count"])
+    if sum(r["count"] for r in counts) <= rows:
         return df
-    steps = 1 << 30
-    return df.where(F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(steps)) < int(steps * rows / total))
+    steps, left, limits = 1 << 30, rows, []
+    for i, (value, n) in enumerate(counts):
+        part = min(n, left / (len(counts) - i))
+        left -= part
+        limits += [F.lit(value), F.lit(int(steps * part / n))]
+    return df.where(F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(steps)) < F.create_map(*limits)[F.col(by)])
 
 
 def text_slices(texts, most: int = 500_000):
