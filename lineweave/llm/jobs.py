@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineweave.llm import (
+    conversation_trie,
     language_id,
     metric_search,
     near_duplicates,
@@ -23,7 +24,7 @@ from lineweave.llm import (
     source_mixing,
     warc_archive,
 )
-from lineweave.session import work_path
+from lineweave.session import stored, work_path
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -102,3 +103,11 @@ def search_embeddings(spark: SparkSession, base: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     vectors = table.where(~F.exists("embedding", number)).select("vec_id", whole.alias("vector"))
     return metric_search.nearest_rows(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def build_conversation_trie(spark: SparkSession, base: str) -> DataFrame:
+    """The prefix trie of conversations that borrow up to three opening turns from every twentieth one."""
+    sequences = stored(conversation_trie.turn_sequences(_table(spark, base, "conversations")), "turns")
+    opening = F.crc32(F.col("conv_id").cast("string")) % 4
+    rebuilt = conversation_trie.with_shared_openings(sequences, F.col("conv_id") - F.col("conv_id") % 20, opening, most=3)
+    return conversation_trie.prefix_trie(rebuilt)
