@@ -22,6 +22,8 @@ from lineweave.llm import (
     repeated_text,
     secret_scan,
     source_mixing,
+    text_likelihood,
+    token_alignment,
     warc_archive,
 )
 from lineweave.session import stored, work_path
@@ -111,3 +113,15 @@ def build_conversation_trie(spark: SparkSession, base: str) -> DataFrame:
     opening = F.crc32(F.col("conv_id").cast("string")) % 4
     rebuilt = conversation_trie.with_shared_openings(sequences, F.col("conv_id") - F.col("conv_id") % 20, opening, most=3)
     return conversation_trie.prefix_trie(rebuilt)
+
+
+def align_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary fit together in every document."""
+    return token_alignment.align_documents(_table(spark, base, "documents"), token_alignment.read_tokenizers())
+
+
+def score_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of every document's text, learned from six in seven documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = text_likelihood.score_texts(_table(spark, base, "documents"), learn=~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes")
