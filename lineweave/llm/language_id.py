@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,14 @@ UNKNOWN = "und"
 LONGEST_GRAM = 4
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters of ``text``; signs such as a half or a two in a circle are none."""
+    found = LETTERS.findall(text)
+    if not found or "".join(found).isalpha():
+        return found
+    return ["".join(run) for letters, run in groupby(text, str.isalpha) if letters]
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language: a row of ``logs`` for each known word and n-gram.
@@ -55,7 +64,7 @@ class LanguageModel:
 
     def posteriors(self, texts: list[str]) -> np.ndarray:
         """Probability of each language (columns) for each text; zeros for texts without letters."""
-        found = [LETTERS.findall(t.lower()) for t in texts]
+        found = [letter_runs(t.lower()) for t in texts]
         known = self.rows[0].get
         rows = [known(w, -1) for words in found for w in words]
         table = self.logs
