@@ -1,7 +1,8 @@
 """Writing pages to WARC archives, and reading archives back.
 
-Records are sorted by page over range partitions and written to gzip files that
-roll over at a given compressed size.  A task writes under a temporary name that no
+Records are sorted by page over shards and written to gzip files that roll over at a
+given compressed size.  The shards' borders follow from the pages alone, so writing the
+same pages again gives the same files.  A task writes under a temporary name that no
 other attempt uses and reports it in its manifest row.  Only files named in the
 stored manifest are then given their final names, so a retried or lost task leaves
 nothing that a reader takes for part of the archive.
@@ -17,6 +18,7 @@ import gzip
 import hashlib
 import io
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 
 from lineweave.session import stored
 
+#: Pages drawn for each border between shards.
+DRAWN = 50
 MANIFEST = "file string, temporary string, records long, bytes long, sha256 string"
 RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -100,10 +104,28 @@ def with_revisits(pages: DataFrame, min_payload: int = 0) -> DataFrame:
     return joined.select("page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("_first")), F.col("_first")).alias("refers_to"))
 
 
+def _place(page_id, url) -> tuple:
+    """Order of records: by page id, then URL, those without first."""
+    return (page_id is not None, page_id or 0, url or "")
+
+
+def shard_borders(pages: DataFrame, shards: int) -> list[tuple]:
+    """Places that cut ``pages`` into about equal shards; equal pages give equal borders.
+
+    They are taken evenly from the pages whose hash is small enough, about ``DRAWN`` a shard.
+    """
+    steps = 1 << 30
+    limit = steps * DRAWN * shards // max(pages.count(), 1)
+    drawn = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(steps)) < limit).select("page_id", "url").toArrow()
+    places = sorted(set(map(_place, drawn.column("page_id").to_pylist(), drawn.column("url").to_pylist())))
+    return [places[len(places) * k // shards] for k in range(1, shards)] if places else []
+
+
 def write_archive(pages: DataFrame, folder: str, shards: int | None = None, roll_bytes: int = 64 << 20, date: str = "2000-01-01T00:00:00Z", min_payload: int = 0) -> DataFrame:
     """Write one record per row of ``pages`` (page_id, url, html) below ``folder``.
 
-    Returns the manifest: final name, records, bytes and checksum of each file.
+    Returns the manifest: final name, records, bytes and checksum of each file.  ``shards``
+    tasks write, by default as many as Spark shuffles to.
     ``folder`` is a URI that both Spark and pyarrow reach.  Null html is an empty
     payload.  Rows that repeat the smallest page id of a payload are all stored in
     full; rows without an id that repeat a payload refer to its smallest id.  An empty
@@ -111,9 +133,16 @@ def write_archive(pages: DataFrame, folder: str, shards: int | None = None, roll
     """
     folder = folder.rstrip("/")
     records = with_revisits(pages, min_payload)
-    order = [F.col("page_id").asc_nulls_first(), F.col("url").asc_nulls_first()]
-    ranged = records.repartitionByRange(shards, *order) if shards else records.repartitionByRange(*order)
-    ranged = ranged.sortWithinPartitions(*order)
+    shards = shards or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    borders = shard_borders(pages, shards)
+
+    @F.pandas_udf("int")
+    def shard_of(page_id: pd.Series, url: pd.Series) -> pd.Series:
+        places = (_place(None if i is None else int(i), u) for i, u in zip(page_id, url, strict=True))
+        return pd.Series([bisect_right(borders, place) for place in places], dtype="int32")
+
+    order = [F.col("page_id").asc_nulls_first(), F.col("url").asc_nulls_first(), F.xxhash64("html")]
+    ranged = records.repartitionById(shards, shard_of(F.col("page_id").cast("string"), "url")).sortWithinPartitions(*order)
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -192,5 +221,5 @@ def read_archive(spark, folder: str, manifest: DataFrame) -> DataFrame:
                             rows, held = [], 0
                 yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    files = manifest.select("file").repartition(F.col("file"))
+    files = manifest.select("file").repartition(max(manifest.count(), 1))
     return files.mapInPandas(read, RECORD)
