@@ -101,6 +101,55 @@ def _shaped(value: Column, have: T.DataType, want: T.DataType) -> Column:
     return value.cast(want)
 
 
+def shaped_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns and types of ``schema``, matched by name; those it lacks are null."""
+    if df.schema == schema:
+        return df
+    own = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[(_shaped(_q(f.name), own[f.name], f.dataType) if f.name in own else F.lit(None).cast(f.dataType)).alias(f.name, metadata=f.metadata) for f in schema.fields])
+
+
+class SchemaConflict(ValueError):
+    """Columns that cannot stand in one table."""
+
+
+#: Types that hold every value of those before them.
+_WIDENING = ([T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()], [T.FloatType(), T.DoubleType()])
+
+
+def _wider(name: str, a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds the values of both; nested fields are matched by name."""
+    for ladder in _WIDENING:
+        if a in ladder and b in ladder:
+            return max(a, b, key=ladder.index)
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        return merged_schema(a, b)
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(_wider(name, a.elementType, b.elementType), a.containsNull or b.containsNull)
+    if a != b:
+        raise SchemaConflict(f"column {name!r} is {a.simpleString()} and {b.simpleString()}")
+    return a
+
+
+def merged_schema(a: T.StructType, b: T.StructType) -> T.StructType:
+    """The columns of ``a``, then those that only ``b`` has, in types that hold both sides' values.
+
+    Columns that one side lacks may be null.  Names that differ only by case are refused,
+    as are types without a common wider one.
+    """
+    fields, seen = {f.name: f for f in a.fields}, {f.name.lower(): f.name for f in a.fields}
+    for f in b.fields:
+        if seen.setdefault(f.name.lower(), f.name) != f.name:
+            raise SchemaConflict(f"columns {seen[f.name.lower()]!r} and {f.name!r} differ only by case")
+        if f.name in fields:
+            old = fields[f.name]
+            fields[f.name] = T.StructField(f.name, _wider(f.name, old.dataType, f.dataType), old.nullable or f.nullable, {**old.metadata, **f.metadata})
+        else:
+            fields[f.name] = T.StructField(f.name, f.dataType, f.nullable or bool(a.fields), f.metadata)
+    theirs = {f.name for f in b.fields}
+    return T.StructType([f if f.name in theirs else T.StructField(f.name, f.dataType, True, f.metadata) for f in fields.values()])
+
+
 def apply_schema(df: DataFrame, specs: list[FieldSpec], keep: tuple[str, ...] = ()) -> DataFrame:
     """Set declared nullability and descriptions on columns already of the right type."""
     struct = to_struct(specs)

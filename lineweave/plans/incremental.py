@@ -1,30 +1,25 @@
-"""Incremental person-score pairs: apply landed files exactly once, resume after stops.
-
-State lives in one folder:
-
-``<state>/<component>-<batch>-<token>/``
-    Parquet data written by one batch: the person lines and score lines it
-    applied (``pessoa``, ``score1``) and the new pairs they formed (``pairs``).
-``<state>/_batches/<batch>.json``
-    The batch's commit: the files it applied and its data folders.
-
-A batch pairs its new person lines with every score line applied so far or in
-the batch, and its new score lines with every earlier person line, so each
-matching pair is emitted by exactly the batch that brings its later line.  A
-batch is visible only once its commit file exists; a run stopped before that
-leaves orphan folders that no reader lists, and the next run redoes the batch
-under a new token.  Commit files are created without overwrite, so a batch is
-committed at most once.
+"""Tables kept current from batches of newly landed lines.
+
+Lines that have arrived are kept in bucketed tables, dealt by the key of the rows they
+contribute to.  A batch adds its lines, computes the target anew for the buckets they fall
+into, and replaces only those.  Every write carries the number of the batch, so a batch
+that is run again after a stop takes up where it ended, and counts once.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.sources.tables import CommitConflict, _create_json, _jvm_path, _read_json
+from lineweave.functions.json_lines import parse_lines
+from lineweave.sources import registry as R
+from lineweave.sources.exports import read_landing_table
+from lineweave.sources.tables import Buckets, last_batch, last_buckets, read_table, table_exists, write_table
+
+#: Buckets of a target.  The fewer keys a batch holds against them, the less is rewritten.
+BUCKETS = 64
 
 PAIR_COLUMNS = [
     "pessoa_id",
@@ -35,73 +30,34 @@ PAIR_COLUMNS = [
     "pessoa_line_id",
     "score1_line_id",
 ]
-PESSOA_COLUMNS = ["pessoa_line_id", "pessoa_id", "pessoa_nome", "pessoa_doc", "pessoa_score"]
-SCORE_COLUMNS = ["score1_line_id", "score1_id", "score1_score1"]
-_SCHEMAS = {
-    "pessoa": "pessoa_line_id bigint, pessoa_id bigint, pessoa_nome string, pessoa_doc string, pessoa_score bigint",
-    "score1": "score1_line_id bigint, score1_id bigint, score1_score1 bigint",
-    "pairs": "pessoa_id bigint, pessoa_nome string, pessoa_doc string, pessoa_score bigint, score1_score1 bigint, pessoa_line_id bigint, score1_line_id bigint",
-}
-
-
-class PairState:
-    """Committed batches of an incremental person-score pairing."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _commits(self) -> list[dict]:
-        fs, p = _jvm_path(self.spark, f"{self.root}/_batches")
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.endswith(".json") and name[:-5].isdigit():
-                out.append(_read_json(self.spark, f"{self.root}/_batches/{name}"))
-        return sorted(out, key=lambda c: c["batch"])
-
-    def last_batch(self) -> int:
-        commits = self._commits()
-        return commits[-1]["batch"] if commits else -1
-
-    def applied_files(self) -> set[str]:
-        return {f for c in self._commits() for f in c.get("files", [])}
-
-    def has_batch(self, batch: int) -> bool:
-        fs, p = _jvm_path(self.spark, f"{self.root}/_batches/{batch:010d}.json")
-        return fs.exists(p)
-
-    def read(self, component: str) -> DataFrame:
-        parts = [f"{self.root}/{c['parts'][component]}" for c in self._commits()]
-        reader = self.spark.read.schema(_SCHEMAS[component])
-        if not parts:
-            return self.spark.createDataFrame([], _SCHEMAS[component])
-        return reader.parquet(*parts)
-
-    def apply(self, batch: int, new_pessoa: DataFrame, new_score1: DataFrame, files: list[str]) -> bool:
-        """Apply one batch of keyed lines; returns False if the batch was already committed."""
-        if self.has_batch(batch):
-            return False
-        old_p = self.read("pessoa")
-        old_s = self.read("score1")
-        p = new_pessoa.select(*PESSOA_COLUMNS)
-        s = new_score1.select(*SCORE_COLUMNS)
-        token = uuid.uuid4().hex[:12]
-        parts = {c: f"{c}-{batch:010d}-{token}" for c in ("pessoa", "score1", "pairs")}
-        p.write.mode("errorifexists").parquet(f"{self.root}/{parts['pessoa']}")
-        s.write.mode("errorifexists").parquet(f"{self.root}/{parts['score1']}")
-        p_new = self.spark.read.schema(_SCHEMAS["pessoa"]).parquet(f"{self.root}/{parts['pessoa']}")
-        s_new = self.spark.read.schema(_SCHEMAS["score1"]).parquet(f"{self.root}/{parts['score1']}")
-        pairs = _pairs(p_new, old_s.unionByName(s_new)).unionByName(_pairs(old_p, s_new))
-        pairs.select(*PAIR_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/{parts['pairs']}")
-        if not _create_json(self.spark, f"{self.root}/_batches/{batch:010d}.json", {"batch": batch, "files": sorted(files), "parts": parts}):
-            raise CommitConflict(f"batch {batch} of {self.root} could not be committed")
-        return True
-
-
-def _pairs(pessoa: DataFrame, score1: DataFrame) -> DataFrame:
+
+
+def apply_batch(
+    root: str,
+    batch: int,
+    lines: dict[str, tuple[DataFrame, str]],
+    build: Callable[..., DataFrame],
+    key: str,
+    buckets: int = BUCKETS,
+) -> None:
+    """Bring ``<root>/target`` up to date with new ``lines``.
+
+    ``lines`` gives new rows and their key by name.  ``build`` takes all rows so far under
+    these names, some buckets at a time, and returns the target's rows; these must depend
+    only on rows whose key equals their column ``key``.
+    """
+    touched = set()
+    for name, (rows, own_key) in lines.items():
+        spark = rows.sparkSession
+        write_table(rows, f"{root}/{name}", overwrite=False, buckets=Buckets(own_key, buckets), batch=batch)
+        touched |= last_buckets(spark, f"{root}/{name}")
+    if last_batch(spark, f"{root}/target") < batch:
+        target = build(**{name: read_table(spark, f"{root}/{name}", buckets=touched) for name in lines})
+        write_table(target, f"{root}/target", buckets=Buckets(key, buckets), replaced=touched, batch=batch)
+
+
+def person_score_pairs(pessoa: DataFrame, score1: DataFrame) -> DataFrame:
+    """Every pair of a person line and a score line with one id."""
     return pessoa.join(score1, pessoa["pessoa_id"] == score1["score1_id"]).select(*PAIR_COLUMNS)
 
 
@@ -117,29 +73,25 @@ def keyed_score1(typed: DataFrame) -> DataFrame:
     )
 
 
-def run_until(state: PairState, spark: SparkSession, base: str, cutoff) -> int:
-    """Apply, as one batch, every landed file landed up to ``cutoff`` and not applied yet.
+def run_until(spark: SparkSession, base: str, root: str, cutoff, buckets: int = BUCKETS) -> None:
+    """Apply, as one batch, every file landed up to ``cutoff`` and not applied yet.
 
-    New files are found from the raw landing tables (file names only); only
-    their lines are parsed.  Returns the number of files applied.
+    The files of a batch are recorded in ``<root>/files`` before their lines are read, so a
+    run that was stopped is first completed with the files it had.  File names stay in
+    tables; only lines of new files are parsed.
     """
-    from lineweave.sources import registry as R
-    from lineweave.sources.exports import read_landing_table
-
-    applied = state.applied_files()
-    cut = F.col("landed_at") <= F.lit(cutoff)
-    files = (
-        read_landing_table(spark, base, "pessoa").select("file_name", "landed_at")
-        .unionByName(read_landing_table(spark, base, "score1").select("file_name", "landed_at"))
-        .where(cut)
-        .select("file_name")
-        .distinct()
-    )
-    new_files = sorted(r["file_name"] for r in files.collect() if r["file_name"] not in applied)
-    if not new_files:
-        return 0
-    names = F.col("file_name").isin(new_files)
-    pessoa = R.load_export(spark, base, "pessoa", fields=["id", "nome", "doc", "score"], line_filter=names)
-    score1 = R.load_export(spark, base, "score1", fields=["id", "score1"], line_filter=names)
-    state.apply(state.last_batch() + 1, keyed_pessoa(pessoa), keyed_score1(score1), new_files)
-    return len(new_files)
+    files, fields = f"{root}/files", {"pessoa": ["id", "nome", "doc", "score"], "score1": ["id", "score1"]}
+    landed = {e: read_landing_table(spark, base, e) for e in fields}
+    while True:
+        batch = last_batch(spark, f"{root}/target") + 1
+        if last_batch(spark, files) < batch:
+            names = landed["pessoa"].unionByName(landed["score1"]).where(F.col("landed_at") <= F.lit(cutoff)).select("file_name").distinct()
+            if table_exists(spark, files):
+                names = names.join(read_table(spark, files), "file_name", "left_anti")
+            if names.isEmpty():
+                return
+            write_table(names, files, overwrite=False, batch=batch)
+        names = read_table(spark, files, newest=True)
+        new = {e: R.typed_export(parse_lines(lines.join(names, "file_name", "left_semi")), e, fields=fields[e]) for e, lines in landed.items()}
+        lines = {"pessoa": (keyed_pessoa(new["pessoa"]), "pessoa_id"), "score1": (keyed_score1(new["score1"]), "score1_id")}
+        apply_batch(root, batch, lines, person_score_pairs, "pessoa_id", buckets)

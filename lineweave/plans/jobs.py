@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lineweave.functions import json_lines as J
@@ -295,7 +295,7 @@ def safe_replace_table(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_denormalize(spark: SparkSession, base: str) -> DataFrame:
     """Person-score pairs kept current over four runs with rising landing cutoffs."""
-    state = incremental.PairState(spark, _run_dir(spark, "incremental"))
+    root = _run_dir(spark, "incremental")
     cutoffs = [
         dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc),
         dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
@@ -303,8 +303,38 @@ def incremental_denormalize(spark: SparkSession, base: str) -> DataFrame:
         dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc),
     ]
     for cut in cutoffs:
-        incremental.run_until(state, spark, base, cut)
-    return state.read("pairs").select(*incremental.PAIR_COLUMNS)
+        incremental.run_until(spark, base, root, cut)
+    return read_table(spark, f"{root}/target").select(*incremental.PAIR_COLUMNS)
+
+
+def append_changed_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Person lines appended in three loads that declare different columns.
+
+    The second load widens the score and adds the e-mail address, the third leaves the
+    score out.  Loads that declare an address as a boolean, or a column that differs from
+    another only by case, are refused.
+    """
+    target = _run_dir(spark, "changed-schema")
+    landed = F.col("landed_at")
+    months = [F.lit(dt.datetime(y, m, 1, tzinfo=dt.timezone.utc)) for y, m in ((2025, 7), (2026, 1))]
+    email = S.FieldSpec("pessoa_email", "string")
+    line, person = S.FieldSpec("line_id", "bigint"), S.FieldSpec("pessoa_id", "bigint")
+
+    def load(when: Column, declared: list[S.FieldSpec]) -> None:
+        rows = R.load_export(spark, base, "pessoa", fields=["id", "score", "email"], line_filter=when)
+        narrow = {f.name: F.col(f.name).try_cast(f.type) for f in declared if f.name == "pessoa_score"}
+        write_table(rows.withColumns(narrow), target, overwrite=False, schema=declared)
+
+    load(landed < months[0], [line, person, S.FieldSpec("pessoa_score", "int")])
+    load((landed >= months[0]) & (landed < months[1]), [line, person, S.FieldSpec("pessoa_score", "bigint"), email])
+    load(landed >= months[1], [email, person, line])
+    for wrong in (S.FieldSpec("pessoa_email", "boolean"), S.FieldSpec("PESSOA_EMAIL", "string")):
+        try:
+            write_table(spark.createDataFrame([], S.to_struct([line, wrong])), target, overwrite=False)
+        except S.SchemaConflict:
+            continue
+        raise RuntimeError(f"{wrong} was accepted")
+    return read_table(spark, target).select("line_id", "pessoa_id", "pessoa_score", "pessoa_email")
 
 
 # --- joins ---------------------------------------------------------------------

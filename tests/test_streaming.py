@@ -79,7 +79,7 @@ def test_pairs_survive_restart_and_late_lines(spark):
         q = S.stream_pairs(
             S.line_stream(spark, f"{root}/pessoa", max_files=1),
             S.line_stream(spark, f"{root}/score1", max_files=1),
-            f"{work}/state",
+            f"{work}/pairs",
             f"{work}/checkpoint",
             DRAIN,
         )
@@ -90,7 +90,7 @@ def test_pairs_survive_restart_and_late_lines(spark):
     _write_part(f"{root}/score1", "s2.parquet", SCORE_FILES[2], 3)
     run()
     run()
-    got = sorted(tuple(r) for r in incremental.PairState(spark, f"{work}/state").read("pairs").select(*incremental.PAIR_COLUMNS).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/pairs").select(*incremental.PAIR_COLUMNS).collect())
     all_p = [r for f in PESSOA_FILES for r in f]
     all_s = [r for f in SCORE_FILES for r in f]
     assert got == _batch_pairs(spark, all_p, all_s)
@@ -124,8 +124,7 @@ def test_nested_stream_matches_batch(spark):
         q = S.stream_nested(
             S.line_stream(spark, f"{root}/pessoa", max_files=1),
             S.line_stream(spark, f"{root}/inquiry", max_files=1),
-            f"{work}/state",
-            f"{work}/target",
+            f"{work}/nested",
             f"{work}/checkpoint",
             DRAIN,
         )
@@ -134,7 +133,7 @@ def test_nested_stream_matches_batch(spark):
     run()
     _write_part(f"{root}/inquiry", "i1.parquet", second, 2)
     run()
-    got = read_table(spark, f"{work}/target")
+    got = S.nested_table(spark, f"{work}/nested")
     p = R.typed_export(J.parse_lines(spark.createDataFrame([(a, c) for a, _, c in PESSOA_FILES[0]], "line_id bigint, line string")), "pessoa")
     i = R.typed_export(J.parse_lines(spark.createDataFrame([(a, c) for a, _, c in first + second], "line_id bigint, line string")), "inquiry")
     want = nesting.nested_person_inquiries(p, i)
