@@ -30,13 +30,14 @@ def key_by(
     column: str,
     key_name: str = "key",
     observation: Observation | None = None,
+    on_null: str = "drop",
 ) -> DataFrame:
     """Re-key a table by an integer column, named with its prefix.
 
     The key column ``key_name`` is that column as bigint; other columns are
     unchanged.  Rows whose new key is null are dropped and, when an
     ``observation`` is given, counted in it as ``dropped_null_key`` (read it after
-    an action has run).  No repartitioning happens here: the join that follows
+    an action has run).  With ``on_null="error"`` such a row fails the job instead.  No repartitioning happens here: the join that follows
     decides how to distribute the rows.
     """
     dtype = df.schema[column].dataType
@@ -49,10 +50,15 @@ def key_by(
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if(_q(column).isNull()).alias("dropped_null_key"),
         )
-    keyed = src.where(_q(column).isNotNull())
+    if on_null not in ("drop", "error"):
+        raise ValueError("on_null must be 'drop' or 'error'")
+    key = _q(column).cast("bigint")
+    if on_null == "error":
+        key = F.coalesce(key, F.raise_error(F.lit(f"key {column} is null")).cast("bigint"))
+    keyed = src.where(_q(column).isNotNull()) if on_null == "drop" else src
     lead = [_q(c) for c in df.columns if c == "line_id"]
     rest = [_q(c) for c in df.columns if c not in ("line_id", key_name)]
-    return keyed.select(*lead, _q(column).cast("bigint").alias(key_name), *rest)
+    return keyed.select(*lead, key.alias(key_name), *rest)
 
 
 def set_column(df: DataFrame, namespace: str, name: str, value: Column) -> DataFrame:

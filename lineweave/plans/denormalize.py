@@ -69,6 +69,21 @@ def split_keyed(parsed: DataFrame, export: str, fields: list[str]) -> tuple[Data
     return keyed, unkeyed
 
 
+def strict_file_load(spark: SparkSession, base: str, export: str, fields: list[str], refused: str) -> DataFrame:
+    """Lines of the files of ``export`` in which every line has an integer id, keyed by it.
+
+    A file with any other line is not loaded at all; these lines are written to the table
+    ``refused`` with their file and what is wrong with them.  Lines are parsed once.
+    """
+    marked = quality.unkeyed_lines(R.parsed_export(spark, base, export), export, keep_all=True)
+    typed = R.typed_export(marked, export, fields=list(dict.fromkeys(["id", *fields])), keep=("line_id", "file_name", "line", "reason"))
+    typed = stored(typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), f"strict-{export}")
+    broken = typed.where("reason is not null").select("file_name", "line_id", "line", "reason")
+    write_table(broken, refused)
+    whole = typed.join(broken.select("file_name").distinct(), "file_name", "left_anti").drop("line", "reason")
+    return key_by(whole, f"{export}_id", on_null="error")
+
+
 def denormalize_etl(spark: SparkSession, base: str, target: str, quarantine: str | None = None, overwrite: bool = True) -> DataFrame:
     """The shipped job: persons joined to scores on id, five declared columns, target replaced.
 

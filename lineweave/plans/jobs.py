@@ -22,7 +22,7 @@ from lineweave.operators import schema as S
 from lineweave.plans import denormalize as D
 from lineweave.plans import groups, incremental, nesting, profile, quality, timelines, versions
 from lineweave.sources import registry as R
-from lineweave.sources.exports import read_landing_table, scan_named_lines
+from lineweave.sources.exports import read_export_files, read_landing_table, scan_named_lines
 from lineweave.sources.tables import read_table, write_table
 from lineweave.session import work_path
 
@@ -114,6 +114,21 @@ def load_keyed_table(spark: SparkSession, base: str, quarantine: str | None = No
     return keyed.select("line_id", "key", "score1_id", "score1_doc", "score1_score1", "score1_bureau_id", "score1_scored_at")
 
 
+def strict_file_load(spark: SparkSession, base: str, refused: str | None = None) -> DataFrame:
+    """Score lines of the files in which every line has an integer id; the others go to ``refused``."""
+    loaded = D.strict_file_load(spark, base, "score1", ["score1", "bureau_id"], refused or _run_dir(spark, "refused-files"))
+    return loaded.select("line_id", "file_name", "key", "score1_score1", "score1_bureau_id")
+
+
+def raw_line_index(spark: SparkSession, base: str) -> DataFrame:
+    """Where each line of the raw person files below ``base`` lies, and whose it is.
+
+    With it :func:`lineweave.sources.exports.read_line` reads a line again without its file.
+    """
+    lines = J.parse_lines(read_export_files(spark, base, "pessoa"))
+    return R.typed_export(lines, "pessoa", fields=["id"], keep=("file_name", "byte_offset", "n_bytes"))
+
+
 def namespace_columns(spark: SparkSession, base: str) -> DataFrame:
     """Inquiry lines typed with plain field names, then namespaced inquiry_<field>."""
     plain = R.typed_export(R.parsed_export(spark, base, "inquiry"), "inquiry", namespace="")
