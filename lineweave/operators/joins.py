@@ -2,8 +2,10 @@
 
 Fact-to-fact joins are plain equi-joins: Spark picks sort-merge or shuffled hash
 join and adaptive execution splits skewed key partitions (a single account can
-hold a tenth of a table).  Dimensions are joined likewise: Spark broadcasts them
-if their size in bytes allows, and shuffles them otherwise.
+hold a tenth of a table) where both sides are shuffled for the join.  Where one side
+is already dealt by the key, :func:`spread_join` deals the rows of hot keys anew.
+Dimensions are joined likewise: Spark broadcasts them if their size in bytes allows;
+of larger ones only the rows in use are shuffled.
 """
 
 from __future__ import annotations
@@ -31,6 +33,34 @@ def inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     return l.join(r, F.col(f"l.`{left_key}`") == F.col(f"r.`{right_key}`"), "inner")
 
 
+def hot_keys(rows: DataFrame, key: str, share: float) -> list[int]:
+    """Keys that hold about ``share`` of ``rows`` or more, most frequent first.
+
+    They come from a sketch of fixed size, in one pass without a shuffle of the rows.
+    """
+    most = int(2 / share)
+    found = rows.where(_q(key).isNotNull()).select(_q(key).cast("bigint").alias("key"))
+    top = found.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(key, {most}, {10 * most})").alias("top")).first()
+    return [item["item"] for item in top["top"] or [] if item["count"] >= share * top["n"]]
+
+
+def spread_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: list[int], pieces: int) -> DataFrame:
+    """:func:`inner_join` in which the ``hot`` keys' rows of ``right`` are dealt into ``pieces``.
+
+    Each piece meets a copy of the left rows of its key, so ``left`` should be the side
+    with few rows for them.  Pieces follow from the rows' contents: a task that is run
+    again deals them alike.
+    """
+    if not hot:
+        return inner_join(left, right, left_key, right_key)
+    of_row = F.pmod(F.xxhash64(*[_q(c) for c in right.columns]), F.lit(pieces)).cast("int")
+    dealt = right.withColumn("_piece", F.when(_q(right_key).isin(hot), of_row).otherwise(0))
+    last = F.when(_q(left_key).isin(hot), F.lit(pieces - 1)).otherwise(0)
+    copied = left.withColumn("_copy", F.explode(F.sequence(F.lit(0), last)))
+    met = copied.join(dealt, (_q(left_key) == _q(right_key)) & (F.col("_copy") == F.col("_piece")))
+    return met.drop("_copy", "_piece")
+
+
 def merged_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Join on the keys and merge each matched pair into one row, ready to be joined again.
 
@@ -135,13 +165,35 @@ def load_lookup_table(dim: DataFrame, key: str, value: str, validate: bool = Tru
     return LookupTable(frame, rows)
 
 
+#: Dimensions with more rows are reduced to the ids in use before they are joined.
+LARGE_DIMENSION = 1_000_000
+#: Size in bits of the filter that tells which ids are in use: 16 MB.
+FILTER_BITS = 1 << 27
+
+
+def rows_in_use(dim: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``dim`` whose ``key`` is among ``ids`` (one column), and a few others.
+
+    The ids set bits of a table of fixed size, which is sent to every task, so rows that
+    match nothing are left out before any shuffle.
+    """
+    bit = lambda column: F.pmod(F.xxhash64(column.cast("bigint")), F.lit(FILTER_BITS))
+    marks = ids.select(bit(_q(ids.columns[0])).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, int(_bit & 63)))").alias("_marks"))
+    found = dim.withColumn("_bit", bit(_q(key))).join(F.broadcast(marks), F.shiftright("_bit", 6) == F.col("_word"))
+    return found.where(F.expr("shiftrightunsigned(_marks, int(_bit & 63)) & 1 = 1")).select(*[_q(c) for c in dim.columns])
+
+
 def lookup_decode(fact: DataFrame, column: str, table: LookupTable) -> DataFrame:
     """Replace ``column`` in place with its label.
 
     Unknown id or null label: the id as decimal text.  Null id: null.  Row count
-    and column order are unchanged.
+    and column order are unchanged.  With a large dimension ``fact`` is read twice, first
+    for its ids alone.
     """
-    dim = table.for_join().select(F.col("id").alias("_lk_id"), F.col("label").alias("_lk_label"))
+    rows = table.for_join()
+    if table.rows > LARGE_DIMENSION:
+        rows = rows_in_use(rows, "id", fact.where(_q(column).isNotNull()).select(_q(column)))
+    dim = rows.select(F.col("id").alias("_lk_id"), F.col("label").alias("_lk_label"))
     joined = fact.join(dim, _q(column) == F.col("_lk_id"), "left")
     decoded = F.when(_q(column).isNotNull(), F.coalesce(F.col("_lk_label"), _q(column).cast("string")))
     return joined.select(*[decoded.alias(c) if c == column else _q(c) for c in fact.columns])

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.json_lines import parse_lines
 from lineweave.operators.columns import key_by
-from lineweave.operators.joins import inner_join, load_lookup_table, lookup, lookup_decode, lookup_decode_many, merged_join
+from lineweave.operators.joins import (
+    hot_keys,
+    inner_join,
+    load_lookup_table,
+    lookup,
+    lookup_decode,
+    lookup_decode_many,
+    merged_join,
+    spread_join,
+)
 from lineweave.operators.schema import FieldSpec
 from lineweave.plans import quality
 from lineweave.session import stored
@@ -23,6 +32,9 @@ from lineweave.sources import registry as R
 from lineweave.sources.exports import read_named_file
 from lineweave.sources.tables import read_table, write_table
 
+# One line in this many is read to find hot keys.
+SAMPLED = 32
+
 # Output of the shipped person-score job.
 PERSON_SCORE_SCHEMA = [
     FieldSpec("pessoa_id", "bigint"),
@@ -184,11 +196,13 @@ def join_chain(spark: SparkSession, base: str, target: str) -> DataFrame:
     pessoa = keyed_lines(R.parsed_export(spark, base, "pessoa"), "pessoa", ["nome"])
     score1 = keyed_lines(R.parsed_export(spark, base, "score1"), "score1", ["score1", "bureau_id"])
     inquiry = R.load_export(spark, base, "inquiry", fields=["id", "pessoa_id", "amount", "at"]).drop("line_id")
-    # Written first: joined directly, its partitioning would be used again for the second
-    # join, and Spark splits skewed partitions only where both sides are shuffled for the join.
-    first = stored(person_score_pairs(pessoa, score1).drop("pessoa_line_id", "score1_line_id"), "person-scores")
+    first = person_score_pairs(pessoa, score1).drop("pessoa_line_id", "score1_line_id")
     rekeyed = key_by(first, "pessoa_id", key_name="_chain_key")
-    chained = inner_join(rekeyed, inquiry, "_chain_key", "inquiry_pessoa_id")
+    # An account with more inquiries than a task should hold is found in a sample of the lines.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sample = R.load_export(spark, base, "inquiry", fields=["pessoa_id"], line_filter=F.pmod(F.xxhash64("line_id"), F.lit(SAMPLED)) == 0)
+    hot = hot_keys(sample, "inquiry_pessoa_id", share=min(0.5, 1 / tasks))
+    chained = spread_join(rekeyed, inquiry, "_chain_key", "inquiry_pessoa_id", hot, pieces=tasks)
     schema = [
         FieldSpec("pessoa_id", "bigint"),
         FieldSpec("pessoa_nome", "string"),

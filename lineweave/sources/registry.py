@@ -68,7 +68,17 @@ def parsed_export(spark: SparkSession, base: str, export: str, line_filter: Colu
     lines = read_landing_table(spark, base, export)
     if line_filter is not None:
         lines = lines.where(line_filter)
-    return J.parse_lines(lines)
+    return J.parse_lines(spread(lines) if export in GROWING_EXPORTS else lines)
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """``lines`` over at least as many tasks as can run at once.
+
+    Parsing takes far longer than reading, so files that give fewer scan splits than there
+    are cores would leave most of them idle.  Tables with more splits are read as they lie.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "line_id")
 
 
 def typed_export(

@@ -162,3 +162,33 @@ def test_raw_export_files_are_read_line_by_line(spark):
     assert rows == sorted([("pessoa/2025-01-01/part-0.json", t) for t in ('{"id":1,"nome":"Ana "}', "", '{"id":2')])
     assert df.select("line_id").distinct().count() == 3
     assert scan_named_lines(df, "score1").count() == 0
+
+
+def test_hot_keys_are_spread_over_tasks(spark):
+    """One key holds half of the right side; its largest task then holds a fraction of that."""
+    right = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("r"), F.col("id").alias("v"))
+    left = spark.createDataFrame([(7, "a"), (7, "b"), (9, "c"), (8, "none"), (None, "null")], "l bigint, w string")
+    hot = JN.hot_keys(right, "r", 0.1)
+    assert hot == [7] and JN.hot_keys(right.where("r is null"), "r", 0.1) == []
+    joined = JN.spread_join(left, right, "l", "r", hot, pieces=16)
+    plain = JN.inner_join(left, right, "l", "r")
+    assert joined.columns == plain.columns and sorted(joined.collect()) == sorted(plain.collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        largest = [j.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] for j in (JN.spread_join(left, right, "l", "r", hot, pieces=16), JN.inner_join(left, right, "l", "r"))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert largest[1] >= 20_000 and largest[0] < 8_000
+
+
+def test_large_dimensions_ship_only_rows_in_use(spark, monkeypatch):
+    dim = spark.range(50_000).select("id", F.concat(F.lit("n"), "id").alias("label"))
+    fact = spark.createDataFrame([(1, 5), (2, 49_999), (3, None), (4, 70_000), (5, 5)], "line_id bigint, c bigint")
+    assert JN.rows_in_use(dim, "id", fact.select("c")).count() in (2, 3, 4)
+    table = JN.load_lookup_table(dim, "id", "label")
+    want = sorted(JN.lookup_decode(fact, "c", table).collect(), key=str)
+    monkeypatch.setattr(JN, "LARGE_DIMENSION", 1_000)
+    assert sorted(JN.lookup_decode(fact, "c", table).collect(), key=str) == want
+    assert {r.c for r in want} == {"n5", "n49999", None, "70000"}

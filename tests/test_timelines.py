@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from lineweave.plans import denormalize, jobs
 from lineweave.sources import registry as R
@@ -90,22 +91,21 @@ def test_inquiry_velocity(spark, sf0001, inquiries):
     assert len(found) == len(expected) and {r.inquiry_id: r.n_30d for r in found} == expected
 
 
-def test_hot_key_of_the_join_chain_is_split(spark, sf0001, tmp_path, monkeypatch):
-    """The second join shuffles both of its sides, so that Spark may split a skewed key."""
+def test_hot_key_of_the_join_chain_is_split(spark, sf0001, monkeypatch):
+    """The account that holds a tenth of all inquiries is dealt over many of the last join's tasks."""
     plans = []
     monkeypatch.setattr(denormalize, "write_table", lambda df, *args, **options: plans.append(df))
     monkeypatch.setattr(denormalize, "read_table", lambda *args: None)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.1")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for export in ("pessoa", "score1", "inquiry"):
-            read_landing_table(spark, sf0001, export).repartition(8).write.parquet(f"{tmp_path}/{export}_export.parquet")
-        denormalize.join_chain(spark, str(tmp_path), "unused")
-        chained = plans[0]
-        chained.collect()
-        assert "skew=true" in chained._jdf.queryExecution().executedPlan().toString()
+        denormalize.join_chain(spark, sf0001, "unused")
+        by_task = plans[0].groupBy(F.spark_partition_id().alias("task"), (F.col("pessoa_id") == 7_000_000_001).alias("hot")).count().collect()
     finally:
-        for key in ("autoBroadcastJoinThreshold", "adaptive.skewJoin.skewedPartitionThresholdInBytes", "adaptive.skewJoin.skewedPartitionFactor", "adaptive.advisoryPartitionSizeInBytes"):
-            spark.conf.unset(f"spark.sql.{key}")
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    hot = [r["count"] for r in by_task if r.hot]
+    assert sum(hot) > 0.05 * sum(r["count"] for r in by_task) and len(hot) > 30 and max(hot) < sum(hot) / 10
