@@ -122,3 +122,23 @@ def inquiry_rates(inquiries: DataFrame) -> DataFrame:
     rates = counted.withColumn("n_30d", F.sum("_n").over(recent)).where("_span = _own")
     same = (F.col("inquiry_pessoa_id") == F.col("_person")) & (F.col("inquiry_at") == F.col("_at"))
     return inquiries.join(rates, same).select("inquiry_id", F.col("inquiry_pessoa_id").alias("pessoa_id"), "inquiry_at", "n_30d")
+
+
+def persons_when_landed(persons: DataFrame, inquiries: DataFrame) -> DataFrame:
+    """Each inquiry line with its person as known when the line landed.
+
+    Known is the newest version among the person's lines landed no later than the inquiry
+    (see :func:`lineweave.plans.versions.person_rank`); what lands afterwards changes
+    nothing.  Inquiries without a person known by then have nulls.
+    """
+    version = F.struct(
+        F.col("pessoa_updated_at").isNotNull().alias("dated"), "pessoa_updated_at", F.col("line_id").alias("pessoa_line_id"), "pessoa_nome", "pessoa_segment_id"
+    )
+    steps = persons.where("pessoa_id is not null").groupBy("pessoa_id", F.col("landed_at").alias("_from")).agg(F.max(version).alias("_version"))
+    along = Window.partitionBy("pessoa_id").orderBy("_from")
+    known = steps.select(
+        "pessoa_id", "_from", F.lead("_from").over(along).alias("_until"), F.max("_version").over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("_known")
+    )
+    holds = (F.col("landed_at") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("landed_at") < F.col("_until")))
+    found = inquiries.join(known, (F.col("inquiry_pessoa_id") == F.col("pessoa_id")) & holds, "left")
+    return found.select("line_id", "inquiry_id", "inquiry_pessoa_id", "_known.pessoa_line_id", "_known.pessoa_nome", "_known.pessoa_segment_id")

@@ -136,3 +136,57 @@ def test_a_late_child_moves_only_those_behind_it(spark, tmp_path, monkeypatch):
     landed += more
     add(2, more)
     check()
+
+
+def test_a_new_label_is_used_from_the_next_batch_on(spark, tmp_path):
+    from lineweave.plans.denormalize import dimension_labels
+
+    base, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    land(spark, base, "bureau", 1, [{"id": 1, "nome": "one"}], 0)
+
+    def run():
+        lines = S.line_stream(spark, f"{base}/inquiry_export.parquet")
+        S.stream_decoded_inquiries(lines, lambda: dimension_labels(spark, base, "bureau"), f"{out}/t", f"{out}/checkpoint", {"availableNow": True}).awaitTermination()
+
+    land(spark, base, "inquiry", 1, [{"id": 1, "bureau_id": 1}, {"id": 2, "bureau_id": 2}], 10)
+    run()
+    land(spark, base, "bureau", 2, [{"id": 2, "nome": "two"}], 20)
+    land(spark, base, "inquiry", 2, [{"id": 3, "bureau_id": 2}, {"id": 4}], 30)
+    run()
+    run()
+    assert {r.inquiry_id: r.inquiry_bureau_id for r in read_table(spark, f"{out}/t").collect()} == {1: "one", 2: "2", 3: "two", 4: None}
+
+
+def test_inquiries_keep_the_person_known_when_they_landed(spark, tmp_path):
+    """Whole exports in one batch, and piece by piece with the persons read last, against a plain loop."""
+    draw = random.Random(8)
+    persons = [(d, {"id": draw.randrange(6), "nome": f"d{d}.{i}", "segment_id": i, "updated_at": draw.choice([None, 1_700_000_000 + draw.randrange(5)])}) for d in (2, 4, 6) for i in range(9)]
+    inquiries = [(d, {"id": i, "pessoa_id": draw.choice([None, *range(8)])}) for d in (1, 2, 3, 5, 6, 7) for i in range(12)]
+    expected, first = {}, {"pessoa": 0, "inquiry": 1000}
+    for n, (day, line) in enumerate(inquiries):
+        known = [(p["updated_at"] is not None, p["updated_at"] or 0, i, p["nome"]) for i, (d, p) in enumerate(persons) if p["id"] == line["pessoa_id"] and d <= day]
+        expected[1000 + n] = max(known)[2:] if known else (None, None)
+
+    def found(root):
+        return {r.line_id: (r.pessoa_line_id, r.pessoa_nome) for r in read_table(spark, f"{root}/target").collect()}
+
+    def run(name):
+        streams = [S.line_stream(spark, f"{tmp_path}/{name}/{e}_export.parquet") for e in ("pessoa", "inquiry")]
+        S.stream_inquiries_with_person(*streams, f"{tmp_path}/{name}-out", f"{tmp_path}/{name}-checkpoint", {"availableNow": True}, buckets=4).awaitTermination()
+
+    days = {e: [(d, [o for day, o in rows if day == d]) for d in sorted({day for day, _ in rows})] for e, rows in (("pessoa", persons), ("inquiry", inquiries))}
+    starts = {(e, d): first[e] + sum(len(x) for day, x in days[e] if day < d) for e in days for d, _ in days[e]}
+    for export in ("pessoa", "inquiry"):
+        for day, objects in days[export]:
+            land(spark, f"{tmp_path}/whole", export, day, objects, starts[export, day])
+    run("whole")
+    assert found(f"{tmp_path}/whole-out") == expected
+
+    land(spark, f"{tmp_path}/pieces", "pessoa", *days["pessoa"][0], starts["pessoa", days["pessoa"][0][0]])
+    for day, objects in days["inquiry"]:
+        land(spark, f"{tmp_path}/pieces", "inquiry", day, objects, starts["inquiry", day])
+    run("pieces")
+    for day, objects in days["pessoa"][1:]:
+        land(spark, f"{tmp_path}/pieces", "pessoa", day, objects, starts["pessoa", day])
+    run("pieces")
+    assert found(f"{tmp_path}/pieces-out") == expected
