@@ -8,10 +8,11 @@ mostly do too, so a bucket holds segments of text, each a run of starts.
 
 1. Segments are cut and described by bucket and digest.  Segments with equal digests
    repeat as a whole.
-2. Where a bucket has different segments, or one that may repeat itself, one copy of each is fetched and the bucket's
-   suffixes are sorted, a bounded number of bytes at a time.  Suffixes that agree in
-   their first bytes are told apart by the ranks of sampled suffixes: the sample is a
-   difference cover, so any two positions reach sampled ones by one common small step.
+2. Where a bucket has different segments, or one that may repeat itself, one copy of each
+   is fetched and the bucket's suffixes are sorted, a bounded number of bytes at a time.
+   Buckets beyond that bound are first cut again by another order of grams.  Suffixes that
+   agree in their first bytes are told apart by the ranks of sampled suffixes: the sample is
+   a difference cover, so any two positions reach sampled ones by one common small step.
 3. Repeated starts go back to the texts, where all bytes they cover are removed.
 """
 
@@ -34,6 +35,7 @@ COVER = (0, 1, 3)
 GRAM = 32
 #: Bytes of segments that one task sorts at once.
 BLOCK_BYTES = 4 << 20
+PIECES = ["bucket", "origin", "digest", "offset", "n", "bytes"]
 
 
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -61,13 +63,17 @@ def _holds_twice(grams: np.ndarray, bucket: np.ndarray, starts: np.ndarray, ends
     return np.bincount(owner[equal], minlength=len(starts)) > 1
 
 
-def cut_segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first start, number of starts, bucket and digest of each segment, and whether it may repeat itself."""
+def cut_segments(data: np.ndarray, offsets: np.ndarray, length: int, salt: int = 0) -> tuple[np.ndarray, ...]:
+    """Text number, first start, number of starts, bucket and digest of each segment, and whether it may repeat itself.
+
+    Another ``salt`` puts the grams' hashes in another order, and so starts in other buckets.
+    """
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 6
     sums = prefix_sums(data)
     back = powers(INVERSE, len(data) + 1)
     grams = mixed((sums[GRAM:] - sums[:-GRAM]) * back[: len(sums) - GRAM])
+    grams = mixed(grams + np.uint64(salt)) if salt else grams
     bucket = _sliding_least(grams, length - GRAM + 1)
     valid = np.zeros(len(data) + 1, np.int32)
     longer = np.flatnonzero(np.diff(offsets) >= length)
@@ -152,36 +158,63 @@ def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], most: int) ->
         yield pd.concat(held)
 
 
+def _cut_again(pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces`` of large buckets cut into segments by another order of grams, in buckets of their own.
+
+    A phrase that stands in very many surroundings is the least gram of all of them.  In
+    another order it mostly is not, and its surroundings part.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [np.frombuffer(b, np.uint8) for b in batch.column("bytes").to_pylist()]
+            origin, digest = (batch.column(c).to_numpy() for c in ("origin", "digest"))
+            text, start, n, bucket, _, _ = cut_segments(np.concatenate(data), np.cumsum([0, *map(len, data)]), length, salt=1)
+            both = mixed(origin[text].view(np.uint64) ^ mixed(bucket.view(np.uint64))).view(np.int64)
+            found = [data[t][a : a + k + length - 1].tobytes() for t, a, k in zip(text, start, n, strict=True)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (both, origin[text], digest[text], start, n)), pa.array(found, pa.binary())], names=PIECES)
+
+    return pieces.select(PIECES).mapInArrow(cut, ", ".join(f"{c} {'binary' if c == 'bytes' else 'long'}" for c in PIECES))
+
+
 def _contested(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Repeated runs of starts in segments that differ from others of their bucket or may repeat themselves."""
     kinds = segments.groupBy("bucket", "digest").agg(F.min(F.struct("text_key", "doc_id", "start", "n")).alias("at"), F.max("inner").alias("inner"))
     buckets = kinds.groupBy(F.col("bucket").alias("_bucket")).agg(F.count(F.lit(1)).alias("_kinds"), F.max("inner").alias("_inner"), F.sum(F.col("at.n") + length).alias("_bytes"))
     buckets = buckets.where("_kinds > 1 or _inner > 0")
-    rivals = kinds.join(buckets, F.col("bucket") == F.col("_bucket"))
-    wanted = rivals.groupBy(F.col("at.text_key").alias("_key"), F.col("at.doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("bucket", "digest", "at.start", "at.n", F.ceil(F.col("_bytes") / BLOCK_BYTES).cast("int").alias("blocks"))).alias("wanted")
-    )
-    held = texts.join(wanted, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w"))
-    # Positions count from 0 in bytes; substring counts from 1.
-    pieces = held.select("w.*", F.substring(F.col("text"), F.col("w.start").cast("int") + 1, F.col("w.n").cast("int") + length - 1).alias("bytes"))
-    own = F.pmod("digest", F.col("blocks")).cast("int")
-    dealt = pieces.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keys = ["bucket", "low", "high"]
-    dealt = dealt.select("bucket", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), "digest", "n", "bytes")
+    rivals = stored(kinds.join(buckets, F.col("bucket") == F.col("_bucket")).select("bucket", "digest", "at", (F.col("_bytes") > BLOCK_BYTES).alias("large")), "rivals")
+
+    def fetched(rows: DataFrame) -> DataFrame:
+        """One copy of each segment's text; ``offset`` is the place of a piece in its segment."""
+        wanted = rows.groupBy(F.col("at.text_key").alias("_key"), F.col("at.doc_id").alias("_id")).agg(F.collect_list(F.struct("bucket", "digest", "at.start", "at.n")).alias("wanted"))
+        held = texts.join(wanted, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w"))
+        # Positions count from 0 in bytes; substring counts from 1.
+        piece = F.substring(F.col("text"), F.col("w.start").cast("int") + 1, F.col("w.n").cast("int") + length - 1)
+        return held.select("w.bucket", F.col("w.bucket").alias("origin"), "w.digest", F.lit(0).cast("long").alias("offset"), "w.n", piece.alias("bytes"))
 
     def sort(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_groups(frames, keys, BLOCK_BYTES):
-            group = group.drop_duplicates([*keys, "digest"])
+            group = group.drop_duplicates([*keys, "origin", "digest", "offset"])
             sizes = group["bytes"].str.len().to_numpy()
             at = np.cumsum(sizes) - sizes
             n = group["n"].to_numpy()
             first = np.cumsum(n) - n
             starts = np.repeat(at - first, n) + np.arange(n.sum())
             flags = repeated_starts(np.frombuffer(b"".join(group["bytes"]), np.uint8), starts, length)
-            found = [runs(flags[a : a + k]) for a, k in zip(first, n, strict=True)]
-            out = pd.DataFrame({"bucket": group["bucket"].to_numpy(), "digest": group["digest"].to_numpy(), "lows": [a for a, _ in found], "highs": [b for _, b in found]})
+            found = [[x + o for x in runs(flags[a : a + k])] for a, k, o in zip(first, n, group["offset"], strict=True)]
+            out = pd.DataFrame({"bucket": group["origin"].to_numpy(), "digest": group["digest"].to_numpy(), "lows": [a for a, _ in found], "highs": [b for _, b in found]})
             yield out[out["lows"].str.len() > 0]
 
+    keys = ["bucket", "low", "high"]
+    dealt = fetched(rivals.where("not large")).withColumn("low", F.lit(0)).withColumn("high", F.lit(0))
+    if not rivals.where("large").isEmpty():
+        again = stored(_cut_again(fetched(rivals.where("large")), length), "segments-cut-again")
+        blocks = again.groupBy(F.col("bucket").alias("_bucket")).agg(F.ceil(F.sum(F.length("bytes")) / BLOCK_BYTES).cast("int").alias("blocks"))
+        again = again.join(blocks, F.col("bucket") == F.col("_bucket"))
+        # Where a bucket is still large, each pair of its blocks is compared.
+        own = F.pmod(F.xxhash64("digest", "offset"), F.col("blocks")).cast("int")
+        again = again.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        dealt = dealt.unionByName(again.select(*PIECES, F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high")))
     ordered = dealt.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     return ordered.mapInPandas(sort, "bucket long, digest long, lows array<long>, highs array<long>")
 
