@@ -153,12 +153,16 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
         near = np.array([distances(queries, p) - r for p, r in zip(pivots, radii, strict=True)]) <= limit
         return pd.Series([[p for p in np.flatnonzero(near[:, i])] for i in range(len(queries))])
 
-    # Queries meet pages in blocks, so that neither side of a task grows with the table.
-    blocks = -(-max(1, asked.count()) // PAGE_ROWS)
-    visiting = asked.withColumn("pivot", F.explode(F.pandas_udf(visits, "array<int>")("vector", "floor")))
-    counts = F.get(F.array(*[F.lit(int(max(1, n))) for n in pages]), F.col("pivot"))
-    visiting = visiting.withColumn("page", F.explode(F.sequence(F.lit(0), counts - 1))).withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
-    held = placed.drop("asks", "far").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # Queries meet the pages they visit in blocks, so that neither side of a task grows with
+    # the table.  A page is copied once for every full block of its own visitors.
+    visiting = stored(asked.withColumn("pivot", F.explode(F.pandas_udf(visits, "array<int>")("vector", "floor"))), "visits")
+    visitors = np.zeros(len(pivots), int)
+    for pivot, n in visiting.groupBy("pivot").count().collect():  # a row for each entry of the root
+        visitors[pivot] = n
+    of_pivot = lambda values: F.get(F.array(*[F.lit(int(n)) for n in values]), F.col("pivot"))
+    blocks = of_pivot(-(-visitors // PAGE_ROWS))
+    visiting = visiting.withColumn("page", F.explode(F.sequence(F.lit(0), of_pivot(np.maximum(pages, 1)) - 1))).withColumn("block", F.pmod(F.xxhash64("row"), blocks).cast("int"))
+    held = placed.drop("asks", "far").where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
     def answer(frame: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         columns = [[np.zeros(0, np.int64)] for _ in range(4)]
