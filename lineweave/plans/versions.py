@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.sources.tables import read_table, table_exists, write_table
+from lineweave.session import stored
+from lineweave.sources.tables import Buckets, read_table, table_exists, write_table
+
+#: Buckets of a current table.
+BUCKETS = 64
 
 PERSON_COLUMNS = [
     "pessoa_id",
@@ -58,17 +62,18 @@ def upsert_latest(
     key: str,
     rank: list[Column],
     columns: list[str],
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge ``incoming`` versions into the current table at ``table`` by ``key``.
 
     The stored row and the new candidates compete under the same ranking, so
-    re-applying a batch changes nothing and a late older version loses.  The
-    merged table replaces the stored one atomically.
+    re-applying a batch changes nothing and a late older version loses.  Only
+    the buckets of the incoming keys are read and replaced, all in one commit.
     """
-    candidates = incoming.select(*columns)
+    candidates = stored(incoming.select(*columns).where(F.col(key).isNotNull()), "candidates")
+    dealt = Buckets(key, buckets)
+    touched = dealt.holding(candidates)
     if table_exists(spark, table):
-        candidates = read_table(spark, table).select(*columns).unionByName(candidates)
-    merged = pick_latest(candidates, key, rank, columns)
-    # Data folders are immutable, so the merge may read the version it replaces.
-    write_table(merged, table, overwrite=True)
+        candidates = read_table(spark, table, buckets=touched).select(*columns).unionByName(candidates)
+    write_table(pick_latest(candidates, key, rank, columns), table, buckets=dealt, replaced=touched)
     return read_table(spark, table)
