@@ -17,8 +17,18 @@ from lineweave.llm.source_mixing import mixed_documents
 from lineweave.session import stored
 
 
+#: Texts are long; handed to Python in larger batches, they would take most of a task's memory.
+BATCH_BYTES = 8 << 20
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Limit the batches that this session hands to Python from here on."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents whose language is more likely than not; ``lang`` becomes that language."""
+    _in_small_batches(spark)
     found = identify_languages(docs, fit_language_model(docs))
     known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
     return known.withColumn("lang", F.col("lang_pred")).select(docs.columns)
@@ -26,11 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    _in_small_batches(spark)
     return without_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, with credentials in their texts masked and ``n_chars`` brought up to date."""
+    _in_small_batches(spark)
     found = scan_secrets(docs, learn_formats(docs))
     return found.withColumn("text", F.col("masked")).withColumn("n_chars", F.length("masked").cast("long")).select(docs.columns)
 
@@ -42,6 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents with their token ids."""
+    _in_small_batches(spark)
     return encode_texts(docs, read_vocabulary())
 
 
