@@ -10,6 +10,7 @@ return the table read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +21,7 @@ from lineweave.operators import columns as C
 from lineweave.operators import joins as JN
 from lineweave.operators import schema as S
 from lineweave.plans import denormalize as D
-from lineweave.plans import groups, incremental, nesting, profile, quality, timelines, versions
+from lineweave.plans import groups, identity, incremental, nesting, portfolio, profile, quality, timelines, versions
 from lineweave.sources import registry as R
 from lineweave.sources.exports import read_export_files, read_landing_table, scan_named_lines
 from lineweave.sources.tables import read_table, write_table
@@ -650,3 +651,49 @@ def score_at_inquiry(spark: SparkSession, base: str) -> DataFrame:
 def inquiry_velocity(spark: SparkSession, base: str) -> DataFrame:
     """Every inquiry with the number of the person's inquiries in the 30 days up to it."""
     return timelines.inquiry_rates(_inquiries_once(spark, base))
+
+
+# --- portfolio and identity -----------------------------------------------------
+
+
+def _city(spark: SparkSession, base: str) -> DataFrame:
+    return R.load_export(spark, base, "city", fields=["id", "uf"])
+
+
+def inquiry_amounts_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Requested credit per city and region, with subtotals; re-sends and corrections count once."""
+    persons = versions.latest_person(_pessoa(spark, base))
+    return portfolio.amounts_by_region(_inquiries_once(spark, base), persons, _city(spark, base))
+
+
+def portfolio_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Persons and their mean score at every month's end of 2025 and 2026, by region and segment."""
+    intervals = timelines.version_intervals(_pessoa(spark, base))
+    return portfolio.portfolio_by_month(intervals, _city(spark, base), D.dimension_labels(spark, base, "segment"), first=2025, months=24)
+
+
+def person_change_report(spark: SparkSession, base: str) -> DataFrame:
+    """Field by field, what a person table made from the lines of 2026 changes against that of 2025."""
+    old, new = (versions.latest_person(R.load_export(spark, base, "pessoa", line_filter=_landed(year))) for year in (2025, 2026))
+    fields = ["pessoa_nome", "pessoa_doc", "pessoa_score", "pessoa_city_id", "pessoa_segment_id", "pessoa_active"]
+    return portfolio.changed_fields(old, new, "pessoa_id", fields)
+
+
+def match_scores_by_document(spark: SparkSession, base: str) -> DataFrame:
+    """The person, by document number, of each score line that joins none on id."""
+    score1 = R.load_export(spark, base, "score1", fields=["id", "doc", "score1"])
+    return identity.match_by_document(score1, R.load_export(spark, base, "pessoa", fields=["id", "doc"]))
+
+
+def pseudonymize_exports(spark: SparkSession, base: str, secret: bytes | None = None) -> DataFrame:
+    """Person and score lines without identities that still join.  Without a ``secret`` one is drawn for this run."""
+    return identity.pseudonymized(spark, base, secret or secrets.token_bytes(32))
+
+
+def erase_persons(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of the growing exports once all lines of inactive persons are erased."""
+    inactive = versions.latest_person(_pessoa(spark, base)).where("not pessoa_active").select("pessoa_id")
+    root = _run_dir(spark, "erasure")
+    identity.erase_persons(spark, base, inactive, root)
+    frames = [read_table(spark, f"{root}/{e}").select(F.lit(e).alias("export"), "line_id", "line") for e in R.GROWING_EXPORTS]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
