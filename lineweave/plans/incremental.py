@@ -19,7 +19,7 @@ from lineweave.sources.exports import read_landing_table
 from lineweave.sources.tables import Buckets, last_batch, last_buckets, read_table, table_exists, write_table
 
 #: Buckets of a target.  The fewer keys a batch holds against them, the less is rewritten.
-BUCKETS = 64
+BUCKETS = 16
 
 PAIR_COLUMNS = [
     "pessoa_id",

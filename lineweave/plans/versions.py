@@ -16,7 +16,7 @@ from lineweave.session import stored
 from lineweave.sources.tables import Buckets, read_table, table_exists, write_table
 
 #: Buckets of a current table.
-BUCKETS = 64
+BUCKETS = 16
 
 PERSON_COLUMNS = [
     "pessoa_id",
