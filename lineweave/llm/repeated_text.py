@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.llm.text_bytes import INVERSE, mixed, powers, prefix_sums, utf8
+from lineweave.operators.joins import rows_in_use
 from lineweave.session import stored
 
 #: Every difference modulo PERIOD is one between two members of COVER.
@@ -187,7 +188,9 @@ def _contested(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     def fetched(rows: DataFrame) -> DataFrame:
         """One copy of each segment's text; ``offset`` is the place of a piece in its segment."""
         wanted = rows.groupBy(F.col("at.text_key").alias("_key"), F.col("at.doc_id").alias("_id")).agg(F.collect_list(F.struct("bucket", "digest", "at.start", "at.n")).alias("wanted"))
-        held = texts.join(wanted, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w"))
+        # Most texts hold nothing that is wanted; they are left out before the shuffle.
+        needed = rows_in_use(texts, "text_key", rows.select("at.text_key"))
+        held = needed.join(wanted, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w"))
         # Positions count from 0 in bytes; substring counts from 1.
         piece = F.substring(F.col("text"), F.col("w.start").cast("int") + 1, F.col("w.n").cast("int") + length - 1)
         return held.select("w.bucket", F.col("w.bucket").alias("origin"), "w.digest", F.lit(0).cast("long").alias("offset"), "w.n", piece.alias("bytes"))
