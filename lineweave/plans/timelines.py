@@ -115,11 +115,16 @@ def inquiry_rates(inquiries: DataFrame) -> DataFrame:
     """
     inquiries = stored(inquiries.dropna(subset=["inquiry_pessoa_id", "inquiry_at"]), "inquiries-once")
     moments = inquiries.groupBy(F.col("inquiry_pessoa_id").alias("_person"), F.col("inquiry_at").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
-    # The 30 days up to a moment lie in its own span and the one before: every moment is
-    # counted in its own span and the next.
-    counted = moments.withColumn("_own", _span("_at")).withColumn("_span", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
-    recent = Window.partitionBy("_person", "_span").orderBy(F.unix_micros("_at")).rangeBetween(1 - SPAN, 0)
-    rates = counted.withColumn("n_30d", F.sum("_n").over(recent)).where("_span = _own")
+    # The 30 days up to a moment lie in its own span and the one before.  A moment counts from
+    # its time on; in the next span it counts from the start and leaves 30 days after its time.
+    # Running totals read each row once, however many inquiries 30 days hold.
+    own, time = _span("_at"), F.unix_micros("_at")
+    enters = F.struct(own.alias("_span"), time.alias("_time"), F.col("_n").alias("_change"), F.lit(0).cast("bigint").alias("_before"))
+    leaves = F.struct((own + 1).alias("_span"), (time + SPAN).alias("_time"), (-F.col("_n")).alias("_change"), F.col("_n").alias("_before"))
+    changes = moments.select("_person", "_at", F.inline(F.array(enters, leaves)))
+    within = Window.partitionBy("_person", "_span")
+    so_far = within.orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rates = changes.withColumn("n_30d", F.sum("_before").over(within) + F.sum("_change").over(so_far)).where("_change > 0")
     same = (F.col("inquiry_pessoa_id") == F.col("_person")) & (F.col("inquiry_at") == F.col("_at"))
     return inquiries.join(rates, same).select("inquiry_id", F.col("inquiry_pessoa_id").alias("pessoa_id"), "inquiry_at", "n_30d")
 

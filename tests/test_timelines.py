@@ -1,12 +1,13 @@
 """Reports along time, compared with brute force over the typed lines."""
 
+import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from lineweave.plans import denormalize, jobs
+from lineweave.plans import denormalize, jobs, timelines
 from lineweave.sources import registry as R
 from lineweave.sources.exports import read_landing_table
 
@@ -91,6 +92,18 @@ def test_inquiry_velocity(spark, sf0001, inquiries):
     assert len(found) == len(expected) and {r.inquiry_id: r.n_30d for r in found} == expected
 
 
+def test_inquiry_rates_read_each_row_once(spark):
+    """Busy persons cost no more per inquiry: no window adds up the 30 days of each row anew."""
+    times = [datetime(2025, 1, 1) + timedelta(days=d, seconds=s) for d in (0, 17, 30, 47, 60, 77) for s in (0, 0, 1)]
+    rows = [(i, person, at) for i, (person, at) in enumerate((p, t) for p in (1, 2) for t in times[p:])]
+    inquiries = spark.createDataFrame(rows, "inquiry_id bigint, inquiry_pessoa_id bigint, inquiry_at timestamp")
+    rates = timelines.inquiry_rates(inquiries)
+    expected = {i: sum(q == p and at - MONTH < t <= at for _, q, t in rows) for i, p, at in rows}
+    assert {r.inquiry_id: r.n_30d for r in rates.collect()} == expected
+    starts = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", rates._jdf.queryExecution().optimizedPlan().toString())
+    assert starts and set(starts) == {"unboundedpreceding$()"}
+
+
 def test_hot_key_of_the_join_chain_is_split(spark, sf0001, monkeypatch):
     """The account that holds a tenth of all inquiries is dealt over many of the last join's tasks."""
     plans = []
