@@ -151,3 +151,19 @@ def test_pick_latest_ranks_null_times_lowest(spark):
     rank = [F.col("pessoa_updated_at").isNotNull(), F.col("pessoa_updated_at"), F.col("line_id")]
     got = {r["pessoa_id"]: r["line_id"] for r in versions.pick_latest(df, "pessoa_id", rank, ["pessoa_id", "line_id"]).collect()}
     assert got == {1: 11, 2: 12}
+
+
+def test_file_summaries_deal_lines_by_their_number(spark, monkeypatch):
+    """More lines are dealt over more tasks, whatever number shuffles have by default."""
+    monkeypatch.setattr(S, "LINES_PER_TASK", 20)
+    texts = ["", " ", "no id", *(f"id {i % 70}, text {i % 140}" for i in range(400))]
+    rows = [(f"pessoa/{i % 3}.json", t, not t.strip(), int(t[3:].split(",")[0]) if t.startswith("id") else None) for i, t in enumerate(texts + texts[:50])]
+    lines = spark.createDataFrame(rows, "file_name string, line string, blank boolean, id bigint").withColumn("landed_at", F.lit("2025-01-01 00:00:00").cast("timestamp"))
+    summaries = S._file_summaries(lines)
+    found = {r.file_name: (r.export, r.n_lines, r.n_blank, r.n_unkeyed, r.n_ids, r.n_texts) for r in summaries.collect()}
+    for name in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == name]
+        counts = len(own), sum(r[2] for r in own), sum(r[3] is None for r in own), len({r[3] for r in own} - {None}), len({r[1] for r in own})
+        assert found.pop(name) == ("pessoa", *counts)
+    assert not found
+    assert f", {-(-len(rows) // 20)}), REPARTITION_BY_NUM" in summaries._jdf.queryExecution().toString()
