@@ -191,6 +191,13 @@ def denormalize_score_regions(spark: SparkSession, base: str, target: str) -> Da
     return read_table(spark, target)
 
 
+def hot_in_export(spark: SparkSession, base: str, export: str, field: str) -> list[int]:
+    """Values of ``field`` with more lines than one task should hold, found in a sample of the lines."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sample = R.load_export(spark, base, export, fields=[field], line_filter=F.pmod(F.xxhash64("line_id"), F.lit(SAMPLED)) == 0)
+    return hot_keys(sample, R.prefixed(export, field), share=min(0.5, 1 / tasks))
+
+
 def join_chain(spark: SparkSession, base: str, target: str) -> DataFrame:
     """Persons joined to scores on id, re-keyed by person id, joined to inquiries."""
     pessoa = keyed_lines(R.parsed_export(spark, base, "pessoa"), "pessoa", ["nome"])
@@ -198,11 +205,9 @@ def join_chain(spark: SparkSession, base: str, target: str) -> DataFrame:
     inquiry = R.load_export(spark, base, "inquiry", fields=["id", "pessoa_id", "amount", "at"]).drop("line_id")
     first = person_score_pairs(pessoa, score1).drop("pessoa_line_id", "score1_line_id")
     rekeyed = key_by(first, "pessoa_id", key_name="_chain_key")
-    # An account with more inquiries than a task should hold is found in a sample of the lines.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = R.load_export(spark, base, "inquiry", fields=["pessoa_id"], line_filter=F.pmod(F.xxhash64("line_id"), F.lit(SAMPLED)) == 0)
-    hot = hot_keys(sample, "inquiry_pessoa_id", share=min(0.5, 1 / tasks))
-    chained = spread_join(rekeyed, inquiry, "_chain_key", "inquiry_pessoa_id", hot, pieces=tasks)
+    hot = hot_in_export(spark, base, "inquiry", "pessoa_id")
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chained = spread_join(rekeyed, inquiry, "_chain_key", "inquiry_pessoa_id", hot, pieces)
     schema = [
         FieldSpec("pessoa_id", "bigint"),
         FieldSpec("pessoa_nome", "string"),
@@ -284,9 +289,12 @@ def denormalize_graph(spark: SparkSession, base: str, graph: ExportGraph) -> Dat
     Starting from the root export, each link either re-keys the result by its
     left column and inner-joins the next export on the given field, or decodes
     the column with a dimension lookup.  Lines without an integer key on a join
-    side take no part in that join.
+    side take no part in that join.  Rows of keys that hold a large share of an export
+    are dealt over many tasks in every join.
     """
-    root = graph.root
+    root, pieces = graph.root, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    origin = {R.prefixed(root.ns, f): (root.export, f) for f in root.fields}
+    hot: dict[tuple[str, str] | None, list[int]] = {}
     out = R.load_export(spark, base, root.export, namespace=root.ns, fields=list(root.fields), keep=("line_id",))
     out = out.withColumnRenamed("line_id", f"{root.ns}_line_id")
     for link in graph.links:
@@ -299,7 +307,13 @@ def denormalize_graph(spark: SparkSession, base: str, graph: ExportGraph) -> Dat
         right_key = R.prefixed(node.ns, link.right_field)
         right = right.where(F.col(right_key).isNotNull())
         keyed = key_by(out, link.left_column, key_name=f"_k_{node.ns}")
-        out = inner_join(keyed, right, f"_k_{node.ns}", right_key).drop(f"_k_{node.ns}")
+        source = origin.get(link.left_column)  # none for line ids, which don't repeat in an export
+        if source and source not in hot:
+            hot[source] = hot_in_export(spark, base, *source)
+        joined = spread_join(right, keyed, right_key, f"_k_{node.ns}", hot.get(source, []), pieces)
+        out = joined.select(*out.columns, *right.columns)
+        # Joined keys are equal, so those that are hot on the left stay so under the new name.
+        origin |= {R.prefixed(node.ns, f): (node.export, f) for f in node.fields} | ({right_key: source} if source else {})
     return out
 
 

@@ -122,3 +122,22 @@ def test_hot_key_of_the_join_chain_is_split(spark, sf0001, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.enabled")
     hot = [r["count"] for r in by_task if r.hot]
     assert sum(hot) > 0.05 * sum(r["count"] for r in by_task) and len(hot) > 30 and max(hot) < sum(hot) / 10
+
+
+def test_hot_key_of_an_export_graph_is_split(spark, sf0001):
+    """Each join along the graph deals the rows of that account over many tasks."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        graph = denormalize.default_export_graph()
+        joins = denormalize.ExportGraph(graph.root, [link for link in graph.links if not link.lookup])
+        flat = denormalize.denormalize_graph(spark, sf0001, joins)
+        by_task = flat.groupBy(F.spark_partition_id().alias("task"), (F.col("pessoa_id") == 7_000_000_001).alias("hot")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    hot = [r["count"] for r in by_task if r.hot]
+    assert sum(hot) > 0.05 * sum(r["count"] for r in by_task) and len(hot) > 30 and max(hot) < sum(hot) / 10
